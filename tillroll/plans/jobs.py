@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import lines as L
 from tillroll.operators import metrics as Mt
+from tillroll.operators import skew as Sk
 from tillroll.sources.tables import Star
 
 
@@ -119,3 +120,52 @@ def approx_customers_per_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_active_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
     return Mt.daily_active_customers_approx(_star(spark, folder).fact)
+
+
+# --- skew diagnosis and skew-safe totals -------------------------------------
+
+
+def _fact(spark: SparkSession, folder: str) -> DataFrame:
+    return _star(spark, folder).fact
+
+
+def key_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return Sk.key_counts(_fact(spark, folder), "store_id")
+
+
+def skew_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return Sk.skew_summary(_fact(spark, folder), "store_id")
+
+
+def hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return Sk.hot_keys(_fact(spark, folder), "store_id", 5)
+
+
+def skew_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return Sk.skew_tier(Sk.skew_summary(_fact(spark, folder), "store_id"), "join")
+
+
+def skew_tier_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return Sk.skew_tier(Sk.skew_summary(_fact(spark, folder), "store_id"), "wide")
+
+
+def skew_join_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return Sk.skew_join_pair_counts(_fact(spark, folder), "store_id", 5)
+
+
+def salted_revenue_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Sk.salted_revenue_by_store(s.fact, s.promotion, 16)
+
+
+def split_revenue_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Sk.split_revenue_by_store(s.fact, s.promotion, None, 100)
+
+
+def customer_key_skew(spark: SparkSession, folder: str) -> DataFrame:
+    return Sk.customer_key_skew(_fact(spark, folder))
+
+
+def skew_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    return Sk.skew_diagnosis(_fact(spark, folder))
