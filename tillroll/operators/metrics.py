@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money as M
+from tillroll.functions.sketches import approx_distinct
 from tillroll.operators.joins import bounded_broadcast, lookup
 from tillroll.operators.lines import priced_lines, with_cost
 
@@ -221,19 +222,19 @@ def top_brands_by_category(fact: DataFrame, product: DataFrame, promotion: DataF
     ).orderBy(F.col("category").asc_nulls_last(), "brand_rank")
 
 
-def approx_customers_per_store(fact: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_customers_per_store(fact: DataFrame) -> DataFrame:
     """Approximate distinct customers and exact line count per store."""
     out = fact.groupBy("store_id").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers_approx"),
+        approx_distinct("customer_id").alias("customers_approx"),
         F.count("*").alias("transaction_lines"),
     )
     return out.orderBy(F.col("store_id").asc_nulls_last())
 
 
-def daily_active_customers_approx(fact: DataFrame, rsd: float = 0.05) -> DataFrame:
+def daily_active_customers_approx(fact: DataFrame) -> DataFrame:
     """Approximate distinct buying customers and exact lines per sale date."""
     out = fact.groupBy("transaction_date").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers_approx"),
+        approx_distinct("customer_id").alias("customers_approx"),
         F.count("*").alias("transaction_lines"),
     )
     return out.orderBy("transaction_date")

@@ -8,12 +8,18 @@ session's shared folder (see ``tillroll.sources.workspace``).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import enrich as En
+from tillroll.operators import features as Ft
 from tillroll.operators import lines as L
 from tillroll.operators import metrics as Mt
 from tillroll.operators import skew as Sk
+from tillroll.sources.sinks import overwrite_table, read_back
 from tillroll.sources.tables import Star
+from tillroll.sources.workspace import job_dir
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -169,3 +175,80 @@ def customer_key_skew(spark: SparkSession, folder: str) -> DataFrame:
 
 def skew_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     return Sk.skew_diagnosis(_fact(spark, folder))
+
+
+# --- wide sales table and customer features ----------------------------------
+
+def snapshot_date(spark: SparkSession, folder: str) -> DataFrame:
+    return Ft.snapshot_date(_fact(spark, folder))
+
+
+def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Ft.customer_spend(s.fact, s.store, s.product, s.promotion)
+
+
+def customer_promotion_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Ft.customer_promotion_affinity(s.fact, s.store, s.product, s.promotion)
+
+
+def customer_diversity(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Ft.customer_diversity(s.fact, s.store, s.product, s.promotion)
+
+
+def customer_diversity_exact(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Ft.customer_diversity(s.fact, s.store, s.product, s.promotion, exact=True)
+
+
+def customer_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Ft.customer_attributes(s.fact, s.store, s.customer, s.product, s.promotion)
+
+
+def customer_purchase_span(spark: SparkSession, folder: str) -> DataFrame:
+    return Ft.customer_purchase_span(_fact(spark, folder))
+
+
+def customer_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Ft.customer_ratios(s.fact, s.store, s.product, s.promotion)
+
+
+def recency_churn_label(spark: SparkSession, folder: str) -> DataFrame:
+    return Ft.recency_churn_label(_fact(spark, folder))
+
+
+def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return Ft.label_distribution(Ft.recency_churn_label(_fact(spark, folder)))
+
+
+def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the wide sales table, store it partitioned by date, read it back."""
+    s = _star(spark, folder)
+    wide = En.enrich_sales(s.fact, s.store, s.product, s.customer, s.promotion)
+    path = overwrite_table(wide, os.path.join(job_dir(spark, "enrich_sales"), "fact_sales_enriched"), "transaction_date")
+    return read_back(spark, path).select(*En.ENRICHED_COLUMNS)
+
+
+def customer_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the feature table, store it (replacing its schema), read it back."""
+    s = _star(spark, folder)
+    feats = Ft.customer_features(s.fact, s.store, s.product, s.customer, s.promotion)
+    path = overwrite_table(feats, os.path.join(job_dir(spark, "customer_features"), "ml_customer_features"))
+    return read_back(spark, path).select(*Ft.FEATURE_COLUMNS)
+
+
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Ft.customer_features(s.fact, s.store, s.product, s.customer, s.promotion)
+
+
+def churn_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return Ft.churn_by(_features(spark, folder), "loyalty_tier")
+
+
+def churn_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return Ft.churn_by(_features(spark, folder), "primary_region")
