@@ -16,9 +16,11 @@ from tillroll.operators import enrich as En
 from tillroll.operators import features as Ft
 from tillroll.operators import lines as L
 from tillroll.operators import metrics as Mt
+from tillroll.operators import quality as Q
 from tillroll.operators import skew as Sk
 from tillroll.sources.sinks import overwrite_table, read_back
-from tillroll.sources.tables import Star
+from tillroll.plans import storage as St
+from tillroll.sources.tables import Star, table_path
 from tillroll.sources.workspace import job_dir
 
 
@@ -252,3 +254,39 @@ def churn_by_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return Ft.churn_by(_features(spark, folder), "primary_region")
+
+
+# --- data quality and storage ------------------------------------------------
+
+def validate_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return St.validate_and_split(spark, s.fact, s.store, s.product, s.promotion, job_dir(spark, "validate_fact_sales"))
+
+
+def dedupe_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.dedupe_fact_sales(_fact(spark, folder))
+
+
+def orphan_key_counts(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Q.orphan_key_counts(s.fact, s.store, s.product, s.customer, s.promotion)
+
+
+def late_arrival_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.late_arrival_summary(_fact(spark, folder))
+
+
+def churn_injection_check(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.churn_injection_check(_fact(spark, folder))
+
+
+def load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return St.load_fact_sales(spark, table_path(folder, "fact_sales"), job_dir(spark, "load_fact_sales"))
+
+
+def write_sales_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    return St.write_sales_partitioned(spark, _fact(spark, folder), job_dir(spark, "write_sales_partitioned"))
+
+
+def write_dimension_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return St.write_dimension_tables(spark, folder, job_dir(spark, "write_dimension_tables"))
