@@ -232,7 +232,7 @@ def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     wide = En.enrich_sales(s.fact, s.store, s.product, s.customer, s.promotion)
     path = overwrite_table(wide, os.path.join(job_dir(spark, "enrich_sales"), "fact_sales_enriched"), "transaction_date")
-    return read_back(spark, path).select(*En.ENRICHED_COLUMNS)
+    return read_back(spark, path, schema=wide.schema).select(*En.ENRICHED_COLUMNS)
 
 
 def customer_features(spark: SparkSession, folder: str) -> DataFrame:

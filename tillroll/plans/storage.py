@@ -28,13 +28,13 @@ def load_fact_sales(spark: SparkSession, delivered: str, out_dir: str, files_per
     """
     fact = read_table(spark, delivered, "fact_sales")
     path = overwrite_table(fact, os.path.join(out_dir, "fact_sales"), "transaction_date", files_per_date)
-    return read_back(spark, path).select(*FACT_COLUMNS)
+    return read_back(spark, path, schema=fact.schema).select(*FACT_COLUMNS)
 
 
 def write_sales_partitioned(spark: SparkSession, fact: DataFrame, out_dir: str, files_per_date: int = 1) -> DataFrame:
     """Rewrite the fact partitioned by date; report lines and files per date."""
     path = overwrite_table(fact, os.path.join(out_dir, "fact_sales_by_date"), "transaction_date", files_per_date)
-    stored = read_back(spark, path)
+    stored = read_back(spark, path, schema=fact.schema)
     lines = stored.groupBy("transaction_date").agg(F.count("*").alias("lines"))
     files = files_per_value(spark, path, "transaction_date").withColumn(
         "transaction_date", F.to_date("transaction_date")

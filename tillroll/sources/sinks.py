@@ -43,9 +43,16 @@ def overwrite_table(
     return path
 
 
-def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table written by ``overwrite_table``."""
-    return spark.read.format(fmt).load(path)
+def read_back(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Read a table written by ``overwrite_table``.
+
+    With ``schema`` (the written frame's schema) partition columns keep their
+    declared types instead of types inferred from directory names.
+    """
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
 def files_per_value(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
