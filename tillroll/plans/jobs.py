@@ -11,14 +11,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tillroll.operators import enrich as En
 from tillroll.operators import features as Ft
+from tillroll.operators import generate as G
 from tillroll.operators import lines as L
 from tillroll.operators import metrics as Mt
 from tillroll.operators import quality as Q
 from tillroll.operators import skew as Sk
 from tillroll.sources.sinks import overwrite_table, read_back
+from tillroll.plans import star as Sr
 from tillroll.plans import storage as St
 from tillroll.sources.tables import Star, table_path
 from tillroll.sources.workspace import job_dir
@@ -290,3 +293,62 @@ def write_sales_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_dimension_tables(spark: SparkSession, folder: str) -> DataFrame:
     return St.write_dimension_tables(spark, folder, job_dir(spark, "write_dimension_tables"))
+
+
+# --- generated star schema ---------------------------------------------------
+# Generated tables take their sizes and column types from the given tables, so
+# the work grows with them.
+
+def _rows(df: DataFrame) -> int:
+    return df.count()
+
+
+def gen_stores(spark: SparkSession, folder: str) -> DataFrame:
+    store = _star(spark, folder).store
+    return G.gen_stores(spark, _rows(store), store.schema)
+
+
+def gen_products(spark: SparkSession, folder: str) -> DataFrame:
+    product = _star(spark, folder).product
+    return G.gen_products(spark, _rows(product), schema=product.schema)
+
+
+def gen_customers(spark: SparkSession, folder: str) -> DataFrame:
+    customer = _star(spark, folder).customer
+    n = _rows(customer)
+    return G.gen_customers(spark, n, G.partitions_for(n), customer.schema)
+
+
+def gen_promotions(spark: SparkSession, folder: str) -> DataFrame:
+    promotion = _star(spark, folder).promotion
+    return G.gen_promotions(spark, _rows(promotion), schema=promotion.schema)
+
+
+def gen_sales(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    schema = T.StructType([f for f in s.fact.schema.fields if f.name != "ingested_at"])
+    return G.gen_sales(
+        spark,
+        _rows(s.fact),
+        _rows(s.store),
+        _rows(s.product),
+        _rows(s.customer),
+        _rows(s.promotion),
+        schema=schema,
+    )
+
+
+def inject_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return G.inject_churn(_fact(spark, folder))
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    sizes = Sr.StarSizes(
+        stores=_rows(s.store),
+        products=_rows(s.product),
+        customers=_rows(s.customer),
+        promotions=_rows(s.promotion),
+        sales=_rows(s.fact),
+    )
+    return Sr.build_star_schema(spark, sizes, job_dir(spark, "build_star_schema"))
