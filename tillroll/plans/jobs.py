@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillroll.operators import enrich as En
+from tillroll.operators import evaluate as Ev
 from tillroll.operators import features as Ft
 from tillroll.operators import generate as G
 from tillroll.operators import lines as L
 from tillroll.operators import metrics as Mt
+from tillroll.operators import model as Md
 from tillroll.operators import quality as Q
 from tillroll.operators import skew as Sk
 from tillroll.sources.sinks import overwrite_table, read_back
+from tillroll.plans import churn as Ch
 from tillroll.plans import star as Sr
 from tillroll.plans import storage as St
 from tillroll.sources.tables import Star, table_path
@@ -352,3 +355,92 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
         sales=_rows(s.fact),
     )
     return Sr.build_star_schema(spark, sizes, job_dir(spark, "build_star_schema"))
+
+
+# --- churn model ---------------------------------------------------------------
+
+def _inputs(spark: SparkSession, folder: str) -> DataFrame:
+    return Ch.pinned(Ch.model_input_from_star(_star(spark, folder)))
+
+
+def model_input(spark: SparkSession, folder: str) -> DataFrame:
+    return Ch.model_input_from_star(_star(spark, folder))
+
+
+def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return Md.sample_rows(Ch.model_input_from_star(_star(spark, folder)))
+
+
+def rank_churn_label(spark: SparkSession, folder: str) -> DataFrame:
+    labels = Md.rank_churn_label(_inputs(spark, folder))
+    return labels.select("customer_id", "days_since_last_purchase", "churn_label")
+
+
+def class_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return Md.class_balance(Md.rank_churn_label(_inputs(spark, folder)))
+
+
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    split = Md.stratified_split(Md.rank_churn_label(_inputs(spark, folder)))
+    return split.select("customer_id", "churn_label", "split")
+
+
+def split_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return Md.split_summary(Md.stratified_split(Md.rank_churn_label(_inputs(spark, folder))))
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = _inputs(spark, folder)
+    split = Md.stratified_split(Md.rank_churn_label(inputs))
+    return Md.standardize_features(inputs, split)
+
+
+def _fitted(spark: SparkSession, folder: str):
+    inputs = _inputs(spark, folder)
+    labels = Ch.pinned(Md.rank_churn_label(inputs))
+    return inputs, labels, Md.train_churn_model(inputs, labels)
+
+
+def train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, fitted = _fitted(spark, folder)
+    return Md.coefficient_frame(spark, fitted)
+
+
+def training_summary(spark: SparkSession, folder: str) -> DataFrame:
+    inputs, labels, fitted = _fitted(spark, folder)
+    return Md.training_summary(fitted, inputs, labels)
+
+
+def score_customers(spark: SparkSession, folder: str) -> DataFrame:
+    inputs, labels, fitted = _fitted(spark, folder)
+    return Md.score_customers(fitted, inputs, labels)
+
+
+def feature_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, fitted = _fitted(spark, folder)
+    return Md.feature_coefficients(spark, fitted)
+
+
+def churn_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    return Ch.churn_model_report(spark, _star(spark, folder), job_dir(spark, "churn_model_report"))
+
+
+def churn_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    return Ch.churn_end_to_end(spark, _star(spark, folder), job_dir(spark, "churn_end_to_end"))
+
+
+def _recency_scores(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Ch.recency_scores(s.fact, s.store, s.product, s.promotion)
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return Ev.roc_auc(_recency_scores(spark, folder), "churn_label", "score")
+
+
+def average_precision(spark: SparkSession, folder: str) -> DataFrame:
+    return Ev.average_precision(_recency_scores(spark, folder), "churn_label", "score")
+
+
+def area_under_pr_trapezoid(spark: SparkSession, folder: str) -> DataFrame:
+    return Ev.area_under_pr(_recency_scores(spark, folder), "churn_label", "score")
