@@ -44,6 +44,8 @@ FEATURES = [
 ]
 LABEL_SOURCE = "days_since_last_purchase"
 MAX_ITER = 1000
+#: Training rows per task during the fit.
+ROWS_PER_FIT_TASK = 500_000
 
 
 class SingleClassError(ValueError):
@@ -206,6 +208,10 @@ def fit_logistic(scaled: DataFrame, columns: list[str], label: str = "churn_labe
     """
     n = scaled.count()
     assembled = VectorAssembler(inputCols=list(columns), outputCol="_features").transform(scaled)
+    # Each optimiser iteration is one aggregate over all partitions; tasks of
+    # about ROWS_PER_FIT_TASK rows keep per-iteration overhead proportional to
+    # the data instead of to the shuffle partition count.
+    assembled = assembled.coalesce(max(1, math.ceil(n / ROWS_PER_FIT_TASK)))
     lr = LogisticRegression(
         featuresCol="_features",
         labelCol=label,

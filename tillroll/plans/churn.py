@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import enrich as En
 from tillroll.operators import features as Ft
 from tillroll.operators import model as Md
-from tillroll.sources.sinks import overwrite_table, read_back
+from tillroll.sources.sinks import TARGET_FILE_BYTES, files_for, overwrite_table, read_back
 from tillroll.sources.tables import Star
 from tillroll.sources.workspace import shared_dir
 
@@ -62,7 +62,8 @@ def churn_end_to_end(spark: SparkSession, star: Star, out_dir: str) -> DataFrame
     so a rerun after a stop rewrites both and gives the same splits.
     """
     wide = En.enrich_sales(star.fact, star.store, star.product, star.customer, star.promotion)
-    wide_path = overwrite_table(wide, os.path.join(out_dir, "fact_sales_enriched"), "transaction_date")
+    files = files_for(star.fact, 366, TARGET_FILE_BYTES // 2)
+    wide_path = overwrite_table(wide, os.path.join(out_dir, "fact_sales_enriched"), "transaction_date", files)
     stored_wide = read_back(spark, wide_path, schema=wide.schema)
     feats = Ft.features_from_enriched(stored_wide)
     feats_path = overwrite_table(feats, os.path.join(out_dir, "ml_customer_features"))

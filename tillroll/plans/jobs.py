@@ -22,7 +22,7 @@ from tillroll.operators import metrics as Mt
 from tillroll.operators import model as Md
 from tillroll.operators import quality as Q
 from tillroll.operators import skew as Sk
-from tillroll.sources.sinks import overwrite_table, read_back
+from tillroll.sources.sinks import TARGET_FILE_BYTES, files_for, overwrite_table, read_back
 from tillroll.plans import churn as Ch
 from tillroll.plans import star as Sr
 from tillroll.plans import storage as St
@@ -237,7 +237,8 @@ def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Build the wide sales table, store it partitioned by date, read it back."""
     s = _star(spark, folder)
     wide = En.enrich_sales(s.fact, s.store, s.product, s.customer, s.promotion)
-    path = overwrite_table(wide, os.path.join(job_dir(spark, "enrich_sales"), "fact_sales_enriched"), "transaction_date")
+    files = files_for(s.fact, 366, TARGET_FILE_BYTES // 2)
+    path = overwrite_table(wide, os.path.join(job_dir(spark, "enrich_sales"), "fact_sales_enriched"), "transaction_date", files)
     return read_back(spark, path, schema=wide.schema).select(*En.ENRICHED_COLUMNS)
 
 

@@ -63,7 +63,7 @@ def build_star_schema(spark: SparkSession, sizes: StarSizes, out_dir: str) -> Da
     parts = []
     for name, df in generate_star(spark, sizes).items():
         partition = "transaction_date" if name == "fact_sales" else None
-        path = overwrite_table(df, os.path.join(out_dir, name), partition)
+        path = overwrite_table(df, os.path.join(out_dir, name), partition, None)
         back = read_back(spark, path, schema=df.schema)
         parts.append(back.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     out = parts[0]

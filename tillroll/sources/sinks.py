@@ -8,16 +8,35 @@ from __future__ import annotations
 
 import os
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Target size of one written file when files per partition value are sized automatically.
+TARGET_FILE_BYTES = 512 * 1024 * 1024
+
+
+def files_for(df: DataFrame, values: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Files per partition value so that each file holds about ``target_bytes``.
+
+    Uses Catalyst's size estimate of ``df`` (no job runs); 1 when the estimate
+    is unavailable or the data is small.
+    """
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 1
+    return max(1, math.ceil(size / max(values, 1) / target_bytes))
+
 
 def overwrite_table(
     df: DataFrame,
     path: str,
     partition_by: str | None = None,
-    files_per_partition: int = 1,
+    files_per_partition: int | None = 1,
     fmt: str = "parquet",
+    expected_values: int = 366,
 ) -> str:
     """Replace the table at ``path`` with ``df`` and return ``path``.
 
@@ -25,8 +44,12 @@ def overwrite_table(
     hash-partitioned on (value, bucket) with ``files_per_partition`` buckets,
     so a value is written by at most that many tasks, hence at most that many
     files, and a large value can still be spread over several writers.
+    ``files_per_partition=None`` sizes the bucket count from the data, for
+    about ``expected_values`` distinct values.
     """
     writer_df = df
+    if partition_by is not None and files_per_partition is None:
+        files_per_partition = files_for(df, expected_values)
     if partition_by is not None:
         keys = [F.col(partition_by)]
         if files_per_partition > 1:
