@@ -194,6 +194,7 @@ class ChurnModel:
     model: LogisticRegressionModel
     scaling: Scaling
     train_rows: int
+    iterations: int
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -232,7 +233,7 @@ def train_churn_model(train_inputs: DataFrame, labels: DataFrame, columns: list[
     require_two_classes(class_counts(rows))
     scaling = fit_scaling(rows, columns)
     model, n = fit_logistic(apply_scaling(rows, scaling), columns, c=c, max_iter=max_iter)
-    return ChurnModel(model, scaling, n)
+    return ChurnModel(model, scaling, n, int(model.summary.totalIterations))
 
 
 def coefficients(fitted: ChurnModel) -> list[tuple[str, float]]:
@@ -275,7 +276,7 @@ def training_summary(fitted: ChurnModel, inputs: DataFrame, labels: DataFrame, m
     """Iterations used, the cap, and training AUC (4 places)."""
     scored = score_customers(fitted, inputs, labels)
     auc = roc_auc(scored, "churn_label", "churn_probability")
-    iters = int(fitted.model.summary.totalIterations)
+    iters = fitted.iterations
     return auc.select(
         F.lit(iters).cast("int").alias("iterations"),
         F.lit(max_iter).cast("int").alias("max_iter"),
@@ -294,7 +295,7 @@ def churn_model_report(inputs: DataFrame, test_size: float = 0.2, seed: int = 42
     test = rows.where(F.col("split") == "test")
     scaling = fit_scaling(train)
     model, _ = fit_logistic(apply_scaling(train, scaling), FEATURES, max_iter=max_iter)
-    fitted = ChurnModel(model, scaling, 0)
+    fitted = ChurnModel(model, scaling, train.count(), int(model.summary.totalIterations))
     tr = score(fitted, train)
     te = score(fitted, test)
     sizes = split.groupBy().agg(
@@ -312,7 +313,7 @@ def churn_model_report(inputs: DataFrame, test_size: float = 0.2, seed: int = 42
             "test_rows",
             M.as_double(M.ratio_half_up(F.col("_tp"), F.col("train_rows"), 4)).alias("train_churn_rate"),
             M.as_double(M.ratio_half_up(F.col("_ep"), F.col("test_rows"), 4)).alias("test_churn_rate"),
-            F.lit(int(model.summary.totalIterations)).cast("int").alias("iterations"),
+            F.lit(fitted.iterations).cast("int").alias("iterations"),
             F.lit(max_iter).cast("int").alias("max_iter"),
             F.round("_train_auc", 4).alias("train_auc"),
             F.round("_test_auc", 4).alias("test_auc"),

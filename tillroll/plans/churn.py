@@ -7,9 +7,11 @@ stored rows instead of re-aggregating the sales fact for every step.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +40,63 @@ def save_model(fitted: Md.ChurnModel, out_dir: str) -> str:
     path = os.path.join(out_dir, "churn_model")
     fitted.model.write().overwrite().save(os.path.join(path, "model"))
     spark = SparkSession.getActiveSession()
-    meta = {"features": list(fitted.scaling.columns), "means": list(fitted.scaling.means), "scales": list(fitted.scaling.scales)}
-    spark.createDataFrame([(json.dumps(meta),)], "scaling string").write.mode("overwrite").text(os.path.join(path, "scaling"))
+    meta = {
+        "features": list(fitted.scaling.columns),
+        "means": list(fitted.scaling.means),
+        "scales": list(fitted.scaling.scales),
+        "train_rows": fitted.train_rows,
+        "iterations": fitted.iterations,
+    }
+    spark.createDataFrame([(json.dumps(meta),)], "scaling string").coalesce(1).write.mode("overwrite").text(
+        os.path.join(path, "scaling")
+    )
     return path
 
 
+def load_model(spark: SparkSession, out_dir: str) -> Md.ChurnModel | None:
+    """A model stored by ``save_model``, or None when there is none."""
+    path = os.path.join(out_dir, "churn_model")
+    if not _exists(spark, os.path.join(path, "scaling", "_SUCCESS")):
+        return None
+    meta = json.loads(spark.read.text(os.path.join(path, "scaling")).first()[0])
+    if not {"features", "means", "scales", "train_rows", "iterations"} <= set(meta):
+        return None
+    model = LogisticRegressionModel.load(os.path.join(path, "model"))
+    scaling = Md.Scaling(tuple(meta["features"]), tuple(meta["means"]), tuple(meta["scales"]))
+    return Md.ChurnModel(model, scaling, int(meta["train_rows"]), int(meta["iterations"]))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the listed input files' names, sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in sorted(paths):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def fitted_model(spark: SparkSession, inputs: DataFrame, labels: DataFrame, registry: str) -> Md.ChurnModel:
+    """The churn model for these inputs: loaded from ``registry`` or fitted and stored."""
+    found = load_model(spark, registry)
+    if found is not None:
+        return found
+    fitted = Md.train_churn_model(inputs, labels)
+    save_model(fitted, registry)
+    return fitted
+
+
 def report_with_artifacts(spark: SparkSession, inputs: DataFrame, out_dir: str) -> DataFrame:
     """Run the churn report and keep the model and its ordered coefficients."""
     report, fitted = Md.churn_model_report(inputs)

@@ -397,9 +397,16 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, folder: str):
+    """Model input, rank labels and the model fitted on all of them.
+
+    The model is stored under a digest of the input files, so the jobs that
+    use it fit it once per version of the inputs.
+    """
     inputs = _inputs(spark, folder)
     labels = Ch.pinned(Md.rank_churn_label(inputs))
-    return inputs, labels, Md.train_churn_model(inputs, labels)
+    tables = [table_path(folder, t) for t in ("fact_sales", "dim_store", "dim_product", "dim_customer", "dim_promotion")]
+    registry = os.path.join(job_dir(spark, "train_churn_model"), Ch.input_fingerprint(spark, tables))
+    return inputs, labels, Ch.fitted_model(spark, inputs, labels, registry)
 
 
 def train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
