@@ -223,3 +223,57 @@ def skew_diagnosis(fact: DataFrame, keys: tuple[str, ...] = DIAGNOSED_KEYS) -> D
         "top_key",
         tier_rule(F.col("max_to_median_ratio"), F.col("hot_key_share_pct")).alias("recommended_tier"),
     ).orderBy("key_column")
+
+
+#: Skew-join settings applied by ``adaptive_skew_join`` (Spark's defaults are 5 and 256 MB).
+SKEW_FACTOR = 5
+SKEW_THRESHOLD_BYTES = 64 * 1024 * 1024
+
+
+class skew_join_settings:
+    """Context manager enabling adaptive skew-join splitting; restores settings on exit.
+
+    A shuffle partition counts as skewed when it is ``factor`` times the median
+    partition and above ``threshold_bytes``; Spark then splits it across tasks.
+    """
+
+    KEYS = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Grouping on the join key after the join needs the join's output
+        # partitioning; splitting a skewed partition breaks it, so Spark only
+        # splits when told that the extra shuffle is worth it.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+
+    def __init__(self, spark, factor: int = SKEW_FACTOR, threshold_bytes: int = SKEW_THRESHOLD_BYTES):
+        self.spark = spark
+        self.values = dict(self.KEYS)
+        self.values["spark.sql.adaptive.skewJoin.skewedPartitionFactor"] = str(factor)
+        self.values["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] = str(threshold_bytes)
+        self.saved: dict[str, str | None] = {}
+
+    def __enter__(self):
+        for k, v in self.values.items():
+            self.saved[k] = self.spark.conf.get(k, None)
+            self.spark.conf.set(k, v)
+        return self
+
+    def __exit__(self, *exc):
+        for k, v in self.saved.items():
+            if v is None:
+                self.spark.conf.unset(k)
+            else:
+                self.spark.conf.set(k, v)
+        return False
+
+
+def adaptive_skew_join_counts(left: DataFrame, right: DataFrame, key: str, k: int = 5) -> DataFrame:
+    """Rows of a shuffle equi-join per key for the k heaviest keys.
+
+    Meant for a many-to-one join (each left row meets at most one right row),
+    so the output is bounded by the left side.  Run it inside
+    ``skew_join_settings`` to let Spark split the hot key's partition.
+    """
+    joined = left.join(right.hint("shuffle_merge"), key, "inner")
+    return joined.groupBy(key).agg(F.count("*").alias("pair_count")).orderBy(F.col("pair_count").desc(), F.col(key)).limit(k)
