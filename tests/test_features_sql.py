@@ -41,3 +41,20 @@ def test_approximate_diversity_within_bounds(spark, odd):
             | (F.abs(F.col(f"a.{c}") - F.col(f"e.{c}")) > F.col(f"e.{c}") * 0.2)
         )
         assert bad.count() == 0, c
+
+
+@pytest.mark.parametrize("name,key", [("approx_customers_per_store", "store_id"), ("daily_active_customers_approx", "transaction_date")])
+def test_approximate_customer_counts_within_bounds(spark, odd, name, key):
+    from tillroll.sources.tables import Star
+
+    fact = Star.load(spark, odd).fact
+    exact = fact.groupBy(F.col(key).alias("k")).agg(F.countDistinct("customer_id").alias("e"), F.count("*").alias("n"))
+    got = getattr(jobs, name)(spark, odd)
+    j = got.join(exact, got[key].eqNullSafe(exact["k"]), "full")
+    assert j.where(F.col("customers_approx").isNull() | F.col("e").isNull()).count() == 0
+    bad = j.where(
+        ((F.col("e") == 0) != (F.col("customers_approx") == 0))
+        | (F.abs(F.col("customers_approx") - F.col("e")) > F.col("e") * 0.15)
+        | (F.col("transaction_lines") != F.col("n"))
+    )
+    assert bad.count() == 0

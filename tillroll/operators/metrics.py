@@ -238,3 +238,57 @@ def daily_active_customers_approx(fact: DataFrame) -> DataFrame:
         F.count("*").alias("transaction_lines"),
     )
     return out.orderBy("transaction_date")
+
+
+def normalized_tier(tier: Column) -> Column:
+    """A loyalty tier with surrounding blanks removed and in lower case."""
+    return F.lower(F.trim(tier))
+
+
+def revenue_by_normalized_tier(fact: DataFrame, customer: DataFrame, promotion: DataFrame) -> DataFrame:
+    """Net revenue and customers per loyalty tier after reconciling case and blanks.
+
+    Stored tiers such as 'Gold', ' gold' and 'gold' form one group here; known
+    customers only.  The fact is reduced to one row per customer before the
+    join with the customer dimension.
+    """
+    per_customer = (
+        priced_lines(fact, promotion)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.sum("net").alias("_net"))
+    )
+    tiers = customer.select("customer_id", normalized_tier(F.col("loyalty_tier")).alias("loyalty_tier"))
+    joined = per_customer.join(tiers, "customer_id", "inner")
+    out = joined.groupBy("loyalty_tier").agg(
+        F.count("*").alias("customers"), _cents(F.sum("_net")).alias("total_net_revenue")
+    )
+    return out.orderBy(F.col("total_net_revenue").desc_nulls_last(), F.col("loyalty_tier").asc_nulls_last())
+
+
+def promotion_lift_by_category(fact: DataFrame, product: DataFrame, promotion: DataFrame) -> DataFrame:
+    """Mean net revenue per line with and without a known promotion, per category.
+
+    ``lift`` is the promoted mean over the unpromoted mean (4 places), null
+    when either side has no priced line or the unpromoted mean is 0.
+    """
+    lines = lookup(priced_lines(fact, promotion), product, "product_id", ["category"])
+    promoted = F.col("_promotion_matched")
+    g = lines.groupBy("category").agg(
+        F.count_if(promoted).alias("promoted_lines"),
+        F.count_if(~promoted).alias("unpromoted_lines"),
+        F.sum(F.when(promoted, F.col("net"))).alias("_pn"),
+        F.count(F.when(promoted, F.col("net"))).alias("_pc"),
+        F.sum(F.when(~promoted, F.col("net"))).alias("_un"),
+        F.count(F.when(~promoted, F.col("net"))).alias("_uc"),
+    )
+    # lift = (pn / pc) / (un / uc) = (pn * uc) / (un * pc), exact before rounding
+    lift = M.ratio_half_up(F.col("_pn") * F.col("_uc"), F.col("_un") * F.col("_pc"), 4)
+    return g.select(
+        "category",
+        "promoted_lines",
+        "unpromoted_lines",
+        M.as_double(M.mean_half_up(F.col("_pn"), F.col("_pc"), 2)).alias("avg_promoted_line"),
+        M.as_double(M.mean_half_up(F.col("_un"), F.col("_uc"), 2)).alias("avg_unpromoted_line"),
+        M.as_double(F.when(F.col("_pc") > 0, lift)).alias("lift"),
+    ).orderBy(F.col("category").asc_nulls_last())

@@ -452,3 +452,15 @@ def average_precision(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_under_pr_trapezoid(spark: SparkSession, folder: str) -> DataFrame:
     return Ev.area_under_pr(_recency_scores(spark, folder), "churn_label", "score")
+
+
+# --- further revenue views -----------------------------------------------------
+
+def revenue_by_normalized_tier(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Mt.revenue_by_normalized_tier(s.fact, s.customer, s.promotion)
+
+
+def promotion_lift_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Mt.promotion_lift_by_category(s.fact, s.product, s.promotion)
