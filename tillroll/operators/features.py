@@ -108,6 +108,8 @@ def derive_features(agg: DataFrame, snapshot: DataFrame, customer: DataFrame | N
     out = agg
     if customer is not None:
         out = out.join(customer.select("customer_id", "loyalty_tier"), "customer_id", "left")
+    elif "loyalty_tier" not in out.columns:
+        out = out.withColumn("loyalty_tier", F.lit(None).cast("string"))
     out = out.crossJoin(F.broadcast(snapshot))
     recency = F.datediff(F.col("snapshot_date"), F.col("last_purchase_date"))
     out = out.withColumns({
@@ -194,12 +196,12 @@ def _feature_view(
     customer: DataFrame | None = None,
     exact_distinct: bool = False,
 ) -> DataFrame:
-    """A subset of the feature columns; Catalyst prunes the unused aggregates."""
-    feats = customer_features(fact, store, product, customer, promotion, exact_distinct) if customer is not None else None
-    if feats is None:
-        agg = customer_aggregates(customer_lines(fact, store, product, promotion), exact_distinct)
-        feats = derive_features(agg.withColumn("loyalty_tier", F.lit(None).cast("string")), snapshot_date(fact))
-    return feats.select("customer_id", *columns)
+    """Some of the feature columns; Catalyst prunes the aggregates left unused.
+
+    The customer dimension is joined only when the tier is asked for.
+    """
+    agg = customer_aggregates(customer_lines(fact, store, product, promotion), exact_distinct)
+    return derive_features(agg, snapshot_date(fact), customer).select("customer_id", *columns)
 
 
 def customer_spend(fact: DataFrame, store: DataFrame, product: DataFrame, promotion: DataFrame) -> DataFrame:
