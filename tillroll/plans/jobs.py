@@ -243,11 +243,19 @@ def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the feature table, store it (replacing its schema), read it back."""
+    """Build the feature table, store it (replacing its schema), read it back.
+
+    Label counts and churn by tier are stored beside it as reports, computed
+    from the stored table.
+    """
     s = _star(spark, folder)
+    out = job_dir(spark, "customer_features")
     feats = Ft.customer_features(s.fact, s.store, s.product, s.customer, s.promotion)
-    path = overwrite_table(feats, os.path.join(job_dir(spark, "customer_features"), "ml_customer_features"))
-    return read_back(spark, path).select(*Ft.FEATURE_COLUMNS)
+    path = overwrite_table(feats, os.path.join(out, "ml_customer_features"))
+    stored = read_back(spark, path, schema=feats.schema).select(*Ft.FEATURE_COLUMNS)
+    overwrite_table(Ft.label_distribution(stored), os.path.join(out, "label_distribution"))
+    overwrite_table(Ft.churn_by(stored, "loyalty_tier"), os.path.join(out, "churn_by_tier"))
+    return stored
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
