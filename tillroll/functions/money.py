@@ -19,14 +19,32 @@ MONEY = "decimal(12,2)"
 FRACTION = "decimal(4,3)"
 
 
+def _exact(c: Column | str, places: int, target: str) -> Column:
+    """A double with ``places`` decimals as an exact decimal.
+
+    The double is scaled to an integer (``rint`` of the scaled value, exact for
+    values with at most ``places`` decimals) and the integer becomes a
+    decimal.  This avoids the per-row text conversion of a direct
+    double-to-decimal cast, which costs about twice as much on the hot path.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    units = F.rint(col * F.lit(float(10**places))).cast("long")
+    return (units.cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-places))).cast(target)
+
+
 def money(c: Column | str) -> Column:
     """A two-place amount as an exact decimal."""
-    return F.col(c).cast(MONEY) if isinstance(c, str) else c.cast(MONEY)
+    return _exact(c, 2, MONEY)
+
+
+def money_total(c: Column | str) -> Column:
+    """A two-place total (up to 16 integer digits) as an exact decimal."""
+    return _exact(c, 2, "decimal(18,2)")
 
 
 def fraction(c: Column | str) -> Column:
     """A three-place fraction (such as a discount) as an exact decimal."""
-    return F.col(c).cast(FRACTION) if isinstance(c, str) else c.cast(FRACTION)
+    return _exact(c, 3, FRACTION)
 
 
 def discount_rate(discount_pct: Column | str = "discount_pct") -> Column:

@@ -64,7 +64,7 @@ def enriched_customer_lines(enriched: DataFrame) -> DataFrame:
     """Buying customers' lines of a stored wide sales table, measures as decimals."""
     lines = enriched.where(F.col("customer_id").isNotNull())
     lines = lines.withColumn(PROMO_HIT, F.col("promotion_type").isNotNull())
-    return lines.withColumns({m: F.col(m).cast("decimal(38,2)") for m in MEASURES})
+    return lines.withColumns({m: M.money_total(m) for m in MEASURES})
 
 
 def _distinct(c: str, exact: bool) -> Column:
@@ -176,7 +176,7 @@ def churn_by(features: DataFrame, attribute: str) -> DataFrame:
     g = features.groupBy(attribute).agg(
         F.count("*").alias("customers"),
         F.sum("churn_label").alias("_churned"),
-        F.sum(F.col("total_revenue").cast("decimal(38,2)")).alias("_rev"),
+        F.sum(M.money_total("total_revenue")).alias("_rev"),
         F.count("total_revenue").alias("_rev_n"),
     )
     return g.select(
