@@ -87,6 +87,19 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
+def stored_once(spark: SparkSession, path: str, build) -> DataFrame:
+    """Read the table at ``path``, writing it from ``build()`` first if absent.
+
+    Callers key ``path`` by a digest of the inputs, so a stored table is only
+    reused for the very inputs it was built from.
+    """
+    if not _exists(spark, os.path.join(path, "_SUCCESS")):
+        df = build()
+        overwrite_table(df, path)
+        return read_back(spark, path, schema=df.schema)
+    return read_back(spark, path)
+
+
 def fitted_model(spark: SparkSession, inputs: DataFrame, labels: DataFrame, registry: str) -> Md.ChurnModel:
     """The churn model for these inputs: loaded from ``registry`` or fitted and stored."""
     found = load_model(spark, registry)

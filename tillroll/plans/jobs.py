@@ -368,8 +368,23 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- churn model ---------------------------------------------------------------
 
+_STAR_TABLES = ("fact_sales", "dim_store", "dim_product", "dim_customer", "dim_promotion")
+
+
+def _digest(spark: SparkSession, folder: str) -> str:
+    return Ch.input_fingerprint(spark, [table_path(folder, t) for t in _STAR_TABLES])
+
+
 def _inputs(spark: SparkSession, folder: str) -> DataFrame:
-    return Ch.pinned(Ch.model_input_from_star(_star(spark, folder)))
+    """Model input stored once per version of the input tables."""
+    path = os.path.join(job_dir(spark, "model_input"), _digest(spark, folder))
+    return Ch.stored_once(spark, path, lambda: Ch.model_input_from_star(_star(spark, folder)))
+
+
+def _labels(spark: SparkSession, folder: str, inputs: DataFrame) -> DataFrame:
+    """Rank churn labels stored once per version of the input tables."""
+    path = os.path.join(job_dir(spark, "rank_churn_label"), _digest(spark, folder))
+    return Ch.stored_once(spark, path, lambda: Md.rank_churn_label(inputs))
 
 
 def model_input(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,26 +396,26 @@ def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_churn_label(spark: SparkSession, folder: str) -> DataFrame:
-    labels = Md.rank_churn_label(_inputs(spark, folder))
+    labels = _labels(spark, folder, _inputs(spark, folder))
     return labels.select("customer_id", "days_since_last_purchase", "churn_label")
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return Md.class_balance(Md.rank_churn_label(_inputs(spark, folder)))
+    return Md.class_balance(_labels(spark, folder, _inputs(spark, folder)))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
-    split = Md.stratified_split(Md.rank_churn_label(_inputs(spark, folder)))
+    split = Md.stratified_split(_labels(spark, folder, _inputs(spark, folder)))
     return split.select("customer_id", "churn_label", "split")
 
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return Md.split_summary(Md.stratified_split(Md.rank_churn_label(_inputs(spark, folder))))
+    return Md.split_summary(Md.stratified_split(_labels(spark, folder, _inputs(spark, folder))))
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     inputs = _inputs(spark, folder)
-    split = Md.stratified_split(Md.rank_churn_label(inputs))
+    split = Md.stratified_split(_labels(spark, folder, inputs))
     return Md.standardize_features(inputs, split)
 
 
@@ -411,9 +426,8 @@ def _fitted(spark: SparkSession, folder: str):
     use it fit it once per version of the inputs.
     """
     inputs = _inputs(spark, folder)
-    labels = Ch.pinned(Md.rank_churn_label(inputs))
-    tables = [table_path(folder, t) for t in ("fact_sales", "dim_store", "dim_product", "dim_customer", "dim_promotion")]
-    registry = os.path.join(job_dir(spark, "train_churn_model"), Ch.input_fingerprint(spark, tables))
+    labels = _labels(spark, folder, inputs)
+    registry = os.path.join(job_dir(spark, "train_churn_model"), _digest(spark, folder))
     return inputs, labels, Ch.fitted_model(spark, inputs, labels, registry)
 
 
@@ -438,7 +452,7 @@ def feature_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_model_report(spark: SparkSession, folder: str) -> DataFrame:
-    return Ch.churn_model_report(spark, _star(spark, folder), job_dir(spark, "churn_model_report"))
+    return Ch.report_with_artifacts(spark, _inputs(spark, folder), job_dir(spark, "churn_model_report"))
 
 
 def churn_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
