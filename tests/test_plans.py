@@ -58,14 +58,24 @@ def test_rank_windows_are_partitioned(spark, sf001):
             assert "_range_part" in line
 
 
-def test_adaptive_skew_join_counts_and_restores_settings(spark, sf001):
+def test_adaptive_skew_join_splits_hot_partition(spark, sf001):
     s = Star.load(spark, sf001)
     key = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
     before = spark.conf.get(key)
-    with Sk.skew_join_settings(spark, factor=2, threshold_bytes=1024):
-        assert spark.conf.get(key) == "1024"
-        out = Sk.adaptive_skew_join_counts(s.fact.select("store_id", "transaction_id"), s.store.select("store_id"), "store_id")
-        counts = {r.store_id: r.pair_count for r in out.collect()}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        with Sk.skew_join_settings(spark, factor=2, threshold_bytes=1024, advisory_bytes=1024):
+            assert spark.conf.get(key) == "1024"
+            # several map tasks, so the hot reduce partition has blocks to split
+            left = s.fact.select("store_id", "transaction_id").repartition(16)
+            out = Sk.adaptive_skew_join_totals(left, s.store, "store_id", "transaction_id")
+            counts = {r.store_id: r.pair_count for r in out.collect()}
+            final = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert "skew=true" in final
     assert spark.conf.get(key) == before
     known = s.fact.join(s.store.select("store_id"), "store_id")
     plain = {r.store_id: r.row_count for r in Sk.hot_keys(known, "store_id", 5).collect()}

@@ -246,11 +246,20 @@ class skew_join_settings:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     }
 
-    def __init__(self, spark, factor: int = SKEW_FACTOR, threshold_bytes: int = SKEW_THRESHOLD_BYTES):
+    def __init__(
+        self,
+        spark,
+        factor: int = SKEW_FACTOR,
+        threshold_bytes: int = SKEW_THRESHOLD_BYTES,
+        advisory_bytes: int | None = None,
+    ):
         self.spark = spark
         self.values = dict(self.KEYS)
         self.values["spark.sql.adaptive.skewJoin.skewedPartitionFactor"] = str(factor)
         self.values["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] = str(threshold_bytes)
+        if advisory_bytes is not None:
+            # a skewed partition is cut into pieces of about this size
+            self.values["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(advisory_bytes)
         self.saved: dict[str, str | None] = {}
 
     def __enter__(self):
@@ -268,12 +277,15 @@ class skew_join_settings:
         return False
 
 
-def adaptive_skew_join_counts(left: DataFrame, right: DataFrame, key: str, k: int = 5) -> DataFrame:
-    """Rows of a shuffle equi-join per key for the k heaviest keys.
+def adaptive_skew_join_totals(left: DataFrame, right: DataFrame, key: str, measure: str, k: int = 5) -> DataFrame:
+    """Joined rows and the sum of ``measure`` per key, for the k heaviest keys.
 
-    Meant for a many-to-one join (each left row meets at most one right row),
-    so the output is bounded by the left side.  Run it inside
-    ``skew_join_settings`` to let Spark split the hot key's partition.
+    A shuffle equi-join meant for a many-to-one input (each left row meets at
+    most one right row), so the output is bounded by the left side.  Run it
+    inside ``skew_join_settings`` to let Spark split the hot key's partition;
+    the summed measure keeps the left rows' payload in the shuffle, which is
+    what makes a hot partition large.
     """
-    joined = left.join(right.hint("shuffle_merge"), key, "inner")
-    return joined.groupBy(key).agg(F.count("*").alias("pair_count")).orderBy(F.col("pair_count").desc(), F.col(key)).limit(k)
+    joined = left.select(key, measure).join(right.select(key).hint("shuffle_merge"), key, "inner")
+    out = joined.groupBy(key).agg(F.count("*").alias("pair_count"), F.sum(measure).alias(f"total_{measure}"))
+    return out.orderBy(F.col("pair_count").desc(), F.col(key)).limit(k)
