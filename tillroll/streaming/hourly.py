@@ -1,8 +1,10 @@
 """Hourly net revenue per store region in event time, with a lateness allowance.
 
 The watermark trails the latest sale time seen by ``lateness``; a window is
-emitted once the watermark passes its end and is final from then on, and lines
-older than the watermark are dropped.  The Parquet file sink records committed
+emitted once the watermark passes its end and is final from then on.  Spark
+drops a line as late when it is older than the watermark in force at the
+start of the previous micro-batch, so a line arriving in the same batch that
+closes its window still counts.  The Parquet file sink records committed
 files in its own log, so each window is written exactly once.
 """
 
