@@ -96,7 +96,7 @@ def salted_left_join(
     rows of hot keys are copied once per salt.  Cold keys keep salt 0, so they
     join exactly as a plain shuffle join would.  Row multiplicity is unchanged.
     """
-    flag = F.broadcast(hot.select(key).withColumn("_hot", F.lit(True)))
+    flag = bounded_broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
     l = left.join(flag, key, "left")
     l = l.withColumn(
         "_salt",

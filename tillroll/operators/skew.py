@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money as M
+from tillroll.operators.joins import bounded_broadcast
 from tillroll.operators.lines import priced_lines
 
 #: Rules of the remedy recommendation, first match wins.
@@ -141,7 +142,7 @@ def split_revenue_by_store(
     """Net revenue per store with the hot stores summed apart from the rest.
 
     ``hot`` is a frame of hot key values (default: the top key of
-    ``hot_keys``); it has a bounded row count, so it is broadcast.  Hot lines
+    ``hot_keys``); it is broadcast when its size is within the broadcast bound.  Hot lines
     are summed per (store, spread) over ``parallelism`` buckets, then per
     store; the other lines, including the null store, are summed directly.
     Matching is null-safe, so every line lands in exactly one branch.
@@ -149,7 +150,7 @@ def split_revenue_by_store(
     lines = priced_lines(fact, promotion)
     if hot is None:
         hot = hot_keys(fact, key, k=1)
-    flags = F.broadcast(hot.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_hot", F.lit(True)))
+    flags = bounded_broadcast(hot.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_hot", F.lit(True)))
     lines = lines.join(flags, key, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
     hot_part = (
         lines.where(F.col("_hot"))
