@@ -154,3 +154,29 @@ def churn_injection_check(fact: DataFrame, cutoff: str = "2024-07-01") -> DataFr
         "lines",
         M.as_double(M.ratio_half_up(F.col("customers"), F.col("_all"), 4)).alias("share"),
     ).orderBy("segment")
+
+
+def signup_after_first_purchase(fact: DataFrame, customer: DataFrame) -> DataFrame:
+    """Per stored loyalty tier: known buying customers and those signed up after their first purchase.
+
+    The fact is reduced to each customer's first purchase date before the
+    join with the customer dimension; customers missing from it are left out,
+    and those without a signup date are counted in ``missing_signup``.
+    """
+    first = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.min("transaction_date").alias("_first")
+    )
+    joined = first.join(customer.select("customer_id", "loyalty_tier", "signup_date"), "customer_id", "inner")
+    late = F.col("signup_date") > F.col("_first")
+    g = joined.groupBy("loyalty_tier").agg(
+        F.count("*").alias("buying_customers"),
+        F.count_if(late).alias("signup_after_purchase"),
+        F.count_if(F.col("signup_date").isNull()).alias("missing_signup"),
+    )
+    return g.select(
+        "loyalty_tier",
+        "buying_customers",
+        "signup_after_purchase",
+        "missing_signup",
+        M.as_double(M.ratio_half_up(F.col("signup_after_purchase"), F.col("buying_customers"), 4)).alias("share"),
+    ).orderBy(F.col("loyalty_tier").asc_nulls_last())

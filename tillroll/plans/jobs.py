@@ -486,3 +486,8 @@ def revenue_by_normalized_tier(spark: SparkSession, folder: str) -> DataFrame:
 def promotion_lift_by_category(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     return Mt.promotion_lift_by_category(s.fact, s.product, s.promotion)
+
+
+def signup_after_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Q.signup_after_first_purchase(s.fact, s.customer)
