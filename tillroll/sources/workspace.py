@@ -13,17 +13,23 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+_LOCAL: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared working folder, created for local sessions only."""
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="tillroll-")
-    sc.setCheckpointDir(local)
-    return local
+    app = sc.applicationId
+    if app not in _LOCAL:
+        _LOCAL[app] = tempfile.mkdtemp(prefix="tillroll-")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(_LOCAL[app])
+    return _LOCAL[app]
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
