@@ -69,7 +69,8 @@ def hot_key_values(df: DataFrame, key: str, min_share: float, max_keys: int) ->
     """Key values holding at least ``min_share`` of the rows, at most ``max_keys``.
 
     The result has a proven bound of ``max_keys`` rows, so it may be broadcast.
-    Counting runs as a partial then final aggregate on one column.
+    Counting runs as a partial then final aggregate on one column; the total
+    is a plain row count, which Parquet answers from row-group metadata.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
     total = df.agg(F.count("*").alias("_total"))
