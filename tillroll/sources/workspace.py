@@ -1,8 +1,10 @@
 """Where jobs keep the tables they store and the state of their streams.
 
-On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-Only a session that names none (a laptop or a test) gets a fresh local folder,
-which is then also set as the session's checkpoint folder.
+This is the shared folder named by ``spark.checkpoint.dir`` or set with
+``SparkContext.setCheckpointDir``.  A session that runs on one machine only and
+names neither (a laptop or a test) gets a fresh local folder.  A session with
+several machines and no shared folder is refused: every executor would write
+to its own disk and later reads would miss those rows.
 """
 
 from __future__ import annotations
@@ -13,23 +15,29 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-_LOCAL: dict[str, str] = {}
+class NoSharedFolder(RuntimeError):
+    """A session on several machines names no folder that all of them share."""
+
+
+def _one_machine(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared working folder, created for local sessions only."""
+    """The session's shared working folder, also set as its checkpoint folder."""
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    app = sc.applicationId
-    if app not in _LOCAL:
-        _LOCAL[app] = tempfile.mkdtemp(prefix="tillroll-")
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(_LOCAL[app])
-    return _LOCAL[app]
+    if not sc.getCheckpointDir():
+        if not _one_machine(sc.master):
+            raise NoSharedFolder(
+                f"master {sc.master} runs on several machines: set spark.checkpoint.dir to a folder they share"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+    return str(sc.getCheckpointDir()).rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
