@@ -29,13 +29,15 @@ from tillroll.llm.storage import stored
 class Retrieval:
     """How passages are cut, compared and confirmed.
 
+    ``words`` is a multiple of ``stride``.  ``cosine`` is taken over the shorter of the two vectors, so words around a
+    short item do not hide it.
     An item counts as leaked if ``copied`` of its words occur in order, or
     ``paraphrased`` of them and its last ``answer`` words in a row.
     """
 
     words: int = 32
     stride: int = 16
-    dimensions: int = 512
+    dimensions: int = 192
     cosine: float = 0.5
     copied: float = 0.8
     paraphrased: float = 0.5
@@ -139,6 +141,7 @@ class _Search:
     def __init__(self, items: list[tuple[int, list[bytes]]], known: dict[bytes, int], weights: np.ndarray, other: float, basis: np.ndarray, how: Retrieval):
         self.items, self.known, self.how, self.basis = items, known, how, basis
         self.weights = np.append(weights, other).astype(np.float32)
+        self.weighted = basis * weights[:, None]
         owner, latent = [], []
         for i, (_, words) in enumerate(items):
             for at in passage_starts(len(words), how):
@@ -146,7 +149,18 @@ class _Search:
                 owner.append(i)
                 latent.append(self.weights[ids] @ basis[ids])
         self.owner, latent = np.array(owner), np.array(latent)
-        self.latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)).T.copy()
+        self.length = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
+        self.latent = (latent / self.length[:, None]).T.copy()
+
+    def _project(self, ids: np.ndarray, passages: int) -> np.ndarray:
+        """Latent vectors of all passages, each the sum of its strides."""
+        at, per = np.flatnonzero(ids >= 0), self.how.words // self.how.stride
+        strides = np.zeros((passages + per, self.basis.shape[1]), np.float32)
+        if len(at):
+            part = at // self.how.stride
+            first = np.flatnonzero(np.diff(part, prepend=-1))
+            strides[part[first]] = np.add.reduceat(self.weighted[ids[at]], first, axis=0)
+        return sum(strides[j : j + passages] for j in range(per))
 
     def leaks(self, text: str | None) -> dict[int, float]:
         """Share of each leaked item's words found in order, by item id."""
@@ -156,26 +170,20 @@ class _Search:
         starts = np.array(passage_starts(len(words), how))
         ends = np.minimum(starts + how.words, len(words))
         power = np.concatenate(([0.0], np.cumsum(weights.astype(np.float64) ** 2)))
-        shared = np.concatenate(([0.0], np.cumsum(np.where(ids >= 0, weights, 0).astype(np.float64) ** 2)))
-        whole = power[ends] - power[starts]
-        # A passage's length within the items' words bounds its cosine with any of them.
-        able = np.flatnonzero(shared[ends] - shared[starts] >= how.cosine**2 * np.maximum(whole, 1e-9))
+        whole = np.sqrt(power[ends] - power[starts])
+        latent = self._project(ids, len(starts))
+        passages, near = np.nonzero(latent @ self.latent >= how.cosine * np.minimum(np.maximum(whole, 1e-9)[:, None], self.length))
         found: dict[int, float] = {}
-        for p in able.tolist():
+        for p, i in sorted(set(zip(passages.tolist(), self.owner[near].tolist(), strict=True))):
             a, b = int(starts[p]), int(ends[p])
-            mine = ids[a:b]
-            mine = mine[mine >= 0]
-            latent = self.weights[mine] @ self.basis[mine]
-            near = np.flatnonzero(latent @ self.latent >= how.cosine * whole[p] ** 0.5)
-            for i in set(self.owner[near].tolist()):
-                key, item = self.items[i]
-                around = words[max(0, a - len(item)) : b + len(item)]
-                there = set(around)
-                if sum(w in there for w in item) < min(how.copied, how.paraphrased) * len(item):
-                    continue
-                share = common_words(item, around) / len(item)
-                if share >= how.copied or share >= how.paraphrased and _has_run(around, item[-how.answer :]):
-                    found[key] = max(share, found.get(key, 0.0))
+            key, item = self.items[i]
+            around = words[max(0, a - len(item)) : b + len(item)]
+            there = set(around)
+            if sum(w in there for w in item) < min(how.copied, how.paraphrased) * len(item):
+                continue
+            share = common_words(item, around) / len(item)
+            if share >= how.copied or share >= how.paraphrased and _has_run(around, item[-how.answer :]):
+                found[key] = max(share, found.get(key, 0.0))
         return found
 
 

@@ -132,9 +132,9 @@ def _holds(query: list[list[Strings]], present: Column) -> Column:
 
 def postings(docs: DataFrame, trigrams: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Inverted index ``(trigram, id)`` of the given lower-case trigrams over whole texts."""
-    low = F.lower(F.col(text_col))
-    present = F.array_compact(F.array(*[F.when(low.contains(t), F.lit(t)) for t in trigrams]))
-    return docs.select(F.explode(present).alias("trigram"), F.col(id_col).alias("id"))
+    rows = docs.select(F.col(id_col).alias("id"), F.lower(F.col(text_col)).alias("low"))
+    present = F.array_compact(F.array(*[F.when(F.col("low").contains(t), F.lit(t)) for t in trigrams]))
+    return rows.select(F.explode(present).alias("trigram"), "id")
 
 
 def candidates(docs: DataFrame, rules: tuple[Rule, ...], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
