@@ -141,26 +141,50 @@ class _Search:
     def __init__(self, items: list[tuple[int, list[bytes]]], known: dict[bytes, int], weights: np.ndarray, other: float, basis: np.ndarray, how: Retrieval):
         self.items, self.known, self.how, self.basis = items, known, how, basis
         self.weights = np.append(weights, other).astype(np.float32)
-        self.weighted = basis * weights[:, None]
-        owner, latent = [], []
-        for i, (_, words) in enumerate(items):
-            for at in passage_starts(len(words), how):
-                ids = np.array([known[w] for w in words[at : at + how.words]])
-                owner.append(i)
-                latent.append(self.weights[ids] @ basis[ids])
-        self.owner, latent = np.array(owner), np.array(latent)
-        self.length = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
-        self.latent = (latent / self.length[:, None]).T.copy()
-
-    def _project(self, ids: np.ndarray, passages: int) -> np.ndarray:
-        """Latent vectors of all passages, each the sum of its strides."""
-        at, per = np.flatnonzero(ids >= 0), self.how.words // self.how.stride
-        strides = np.zeros((passages + per, self.basis.shape[1]), np.float32)
-        if len(at):
-            part = at // self.how.stride
-            first = np.flatnonzero(np.diff(part, prepend=-1))
-            strides[part[first]] = np.add.reduceat(self.weighted[ids[at]], first, axis=0)
-        return sum(strides[j : j + passages] for j in range(per))
+        self.distinct = [frozenset(words) for _, words in items]
+        self.widest = max(len(words) for _, words in items)
+        cut = [(i, np.array([known[w] for w in words[at : at + how.words]]))
+               for i, (_, words) in enumerate(items) for at in passage_starts(len(words), how)]
+        self.owner = np.array([i for i, _ in cut])
+        latent = np.array([weights[ids] @ basis[ids] for _, ids in cut])
+        self.kept = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
+        self.latent = (latent / self.kept[:, None]).T.copy()
+        # The same passages as postings by word, each vector of length 1.
+        rows = []
+        self.length = np.zeros(len(cut))
+        for column, (_, ids) in enumerate(cut):
+            word, times = np.unique(ids, return_counts=True)
+            self.length[column] = np.linalg.norm(weights[word] * times)
+            share = weights[word] ** 2 * times / self.length[column]
+            rows += zip(word.tolist(), repeat(column), share.tolist())
+        word, column, share = (np.array(x) for x in zip(*sorted(rows), strict=True))
+        spread = np.bincount(word, minlength=len(known) + 1)
+        self.frequent = spread > max(8, len(cut) // 50)
+        self.most = np.zeros(len(known) + 1)
+        np.maximum.at(self.most, word, share)
+        self.first, self.column, self.share = np.concatenate(([0], np.cumsum(spread))), column, share
+
+    def _within_reach(self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """Passages whose cosine with some item's passage may be high enough.
+
+        Words that few passages have are added up exactly; each of the frequent
+        ones counts as much as it can for any passage.
+        """
+        how, able = self.how, []
+        usual = np.concatenate(([0.0], np.cumsum(np.where(self.frequent[ids], self.most[ids], 0.0))))
+        at = np.flatnonzero((ids >= 0) & ~self.frequent[ids])
+        count = self.first[ids[at] + 1] - self.first[ids[at]]
+        posting = np.repeat(self.first[ids[at]] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        stride, columns, per = np.repeat(at // how.stride, count), len(self.length), how.words // how.stride
+        for low in range(0, len(starts), 256):
+            n = min(256, len(starts) - low)
+            here = slice(*np.searchsorted(stride, (low, low + n + per)))
+            cell = (stride[here] - low) * columns + self.column[posting[here]]
+            sums = np.bincount(cell, self.share[posting[here]], minlength=(n + per) * columns).reshape(-1, columns)
+            top = sum(sums[j : j + n] for j in range(per)) + (usual[ends] - usual[starts])[low : low + n, None]
+            reach = top >= how.cosine * np.minimum(whole[low : low + n, None], self.length)
+            able += (np.flatnonzero(reach.any(axis=1)) + low).tolist()
+        return np.array(able, dtype=int)
 
     def leaks(self, text: str | None) -> dict[int, float]:
         """Share of each leaked item's words found in order, by item id."""
@@ -171,16 +195,22 @@ class _Search:
         ends = np.minimum(starts + how.words, len(words))
         power = np.concatenate(([0.0], np.cumsum(weights.astype(np.float64) ** 2)))
         whole = np.sqrt(power[ends] - power[starts])
-        latent = self._project(ids, len(starts))
-        passages, near = np.nonzero(latent @ self.latent >= how.cosine * np.minimum(np.maximum(whole, 1e-9)[:, None], self.length))
         found: dict[int, float] = {}
-        for p, i in sorted(set(zip(passages.tolist(), self.owner[near].tolist(), strict=True))):
-            a, b = int(starts[p]), int(ends[p])
-            key, item = self.items[i]
-            around = words[max(0, a - len(item)) : b + len(item)]
-            there = set(around)
-            if sum(w in there for w in item) < min(how.copied, how.paraphrased) * len(item):
+        least, last, there = min(how.copied, how.paraphrased), -1, frozenset()
+        pairs = []
+        for p in self._within_reach(ids, starts, ends, np.maximum(whole, 1e-9)).tolist():
+            mine = ids[starts[p] : ends[p]]
+            mine = mine[mine >= 0]
+            near = self.weights[mine] @ self.basis[mine] @ self.latent >= how.cosine * np.minimum(whole[p], self.kept)
+            pairs += [(p, i) for i in sorted(set(self.owner[near].tolist()))]
+        for p, i in pairs:
+            (key, item), a, b = self.items[i], int(starts[p]), int(ends[p])
+            if p != last:
+                last, there = p, frozenset(words[max(0, a - self.widest) : b + self.widest])
+            # Each word that is nowhere around is missing from any common subsequence.
+            if len(item) - len(self.distinct[i] - there) < least * len(item):
                 continue
+            around = words[max(0, a - len(item)) : b + len(item)]
             share = common_words(item, around) / len(item)
             if share >= how.copied or share >= how.paraphrased and _has_run(around, item[-how.answer :]):
                 found[key] = max(share, found.get(key, 0.0))
