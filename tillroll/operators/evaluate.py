@@ -30,7 +30,7 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     counts = with_running_sums(score_counts(df, label, score), [F.col("score").asc()], ["neg"])
     below = F.col("cum_neg") - F.col("neg")
     agg = counts.agg(
-        F.sum((F.col("pos") * (below * 2 + F.col("neg"))).cast("decimal(38,0)")).alias("_num"),
+        F.sum(F.col("pos").cast("decimal(19,0)") * (below * 2 + F.col("neg")).cast("decimal(19,0)")).alias("_num"),
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),
     )

@@ -94,14 +94,17 @@ def salted_left_join(
     """Left join on ``key`` that spreads each hot key over ``salts`` tasks.
 
     Left rows of a hot key get a salt from a hash of ``salt_source``; the right
-    rows of hot keys are copied once per salt.  Cold keys keep salt 0, so they
+    rows of hot keys are copied once per salt.  Null keys match nothing, so they
+    are spread in the same way without any copies.  Cold keys keep salt 0, so they
     join exactly as a plain shuffle join would.  Row multiplicity is unchanged.
     """
     flag = bounded_broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
     l = left.join(flag, key, "left")
     l = l.withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_source)), F.lit(salts))).otherwise(F.lit(0).cast("long")),
+        F.when(F.coalesce("_hot", F.col(key).isNull()), F.pmod(F.xxhash64(F.col(salt_source)), F.lit(salts))).otherwise(
+            F.lit(0).cast("long")
+        ),
     ).drop("_hot")
     r = right.join(flag, key, "left")
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))

@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from functools import cache
+from importlib import resources
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import enrich as En
 from tillroll.operators import features as Ft
 from tillroll.operators import model as Md
-from tillroll.sources.sinks import TARGET_FILE_BYTES, files_for, overwrite_table, read_back
+from tillroll.sources.sinks import overwrite_table, read_back
 from tillroll.sources.tables import Star
 from tillroll.sources.workspace import shared_dir
 
@@ -73,18 +75,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of the listed input files' names, sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for path in sorted(paths):
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+    """Digest of the input files' names, sizes and modification times, listed by Spark."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    mark = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+    return hashlib.sha1(str(files.agg(F.count("*"), F.sum(mark)).first()).encode()).hexdigest()[:16]
+
+
+@cache
+def code_version() -> str:
+    """Digest of the operators' source, so that stored results do not outlive a changed formula."""
+    parts = [
+        f.read_bytes()
+        for package in ("tillroll.functions", "tillroll.operators", "tillroll.plans")
+        for f in sorted(resources.files(package).iterdir(), key=lambda f: f.name)
+        if f.name.endswith(".py")
+    ]
+    return hashlib.sha1(b"".join(parts)).hexdigest()[:8]
 
 
 def stored_once(spark: SparkSession, path: str, build) -> DataFrame:
@@ -122,15 +128,14 @@ def churn_model_report(spark: SparkSession, star: Star, out_dir: str) -> DataFra
     return report_with_artifacts(spark, pinned(model_input_from_star(star)), out_dir)
 
 
-def churn_end_to_end(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
+def churn_end_to_end(spark: SparkSession, star: Star, out_dir: str, files_per_date: int = 1) -> DataFrame:
     """Enrich, store, build features from the stored table, store, then report.
 
     Each stored table is replaced whole and read back before the next step,
     so a rerun after a stop rewrites both and gives the same splits.
     """
     wide = En.enrich_sales(star.fact, star.store, star.product, star.customer, star.promotion)
-    files = files_for(star.fact, 366, TARGET_FILE_BYTES // 2)
-    wide_path = overwrite_table(wide, os.path.join(out_dir, "fact_sales_enriched"), "transaction_date", files)
+    wide_path = overwrite_table(wide, os.path.join(out_dir, "fact_sales_enriched"), "transaction_date", files_per_date)
     stored_wide = read_back(spark, wide_path, schema=wide.schema)
     feats = Ft.features_from_enriched(stored_wide)
     feats_path = overwrite_table(feats, os.path.join(out_dir, "ml_customer_features"))

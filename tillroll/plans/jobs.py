@@ -22,12 +22,12 @@ from tillroll.operators import metrics as Mt
 from tillroll.operators import model as Md
 from tillroll.operators import quality as Q
 from tillroll.operators import skew as Sk
-from tillroll.sources.sinks import TARGET_FILE_BYTES, files_for, overwrite_table, read_back
+from tillroll.sources.sinks import overwrite_table, read_back
 from tillroll.plans import churn as Ch
 from tillroll.plans import star as Sr
 from tillroll.plans import storage as St
 from tillroll.sources.tables import Star, table_path
-from tillroll.sources.workspace import job_dir
+from tillroll.sources.workspace import job_dir, run_dir
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -233,12 +233,11 @@ def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return Ft.label_distribution(Ft.recency_churn_label(_fact(spark, folder)))
 
 
-def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_sales(spark: SparkSession, folder: str, files_per_date: int = 1) -> DataFrame:
     """Build the wide sales table, store it partitioned by date, read it back."""
     s = _star(spark, folder)
     wide = En.enrich_sales(s.fact, s.store, s.product, s.customer, s.promotion)
-    files = files_for(s.fact, 366, TARGET_FILE_BYTES // 2)
-    path = overwrite_table(wide, os.path.join(job_dir(spark, "enrich_sales"), "fact_sales_enriched"), "transaction_date", files)
+    path = overwrite_table(wide, os.path.join(run_dir(spark, "enrich_sales"), "fact_sales_enriched"), "transaction_date", files_per_date)
     return read_back(spark, path, schema=wide.schema).select(*En.ENRICHED_COLUMNS)
 
 
@@ -249,7 +248,7 @@ def customer_features(spark: SparkSession, folder: str) -> DataFrame:
     from the stored table.
     """
     s = _star(spark, folder)
-    out = job_dir(spark, "customer_features")
+    out = run_dir(spark, "customer_features")
     feats = Ft.customer_features(s.fact, s.store, s.product, s.customer, s.promotion)
     path = overwrite_table(feats, os.path.join(out, "ml_customer_features"))
     stored = read_back(spark, path, schema=feats.schema).select(*Ft.FEATURE_COLUMNS)
@@ -275,7 +274,7 @@ def churn_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
-    return St.validate_and_split(spark, s.fact, s.store, s.product, s.promotion, job_dir(spark, "validate_fact_sales"))
+    return St.validate_and_split(spark, s.fact, s.store, s.product, s.promotion, run_dir(spark, "validate_fact_sales"))
 
 
 def dedupe_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,15 +295,15 @@ def churn_injection_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return St.load_fact_sales(spark, table_path(folder, "fact_sales"), job_dir(spark, "load_fact_sales"))
+    return St.load_fact_sales(spark, table_path(folder, "fact_sales"), run_dir(spark, "load_fact_sales"))
 
 
 def write_sales_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    return St.write_sales_partitioned(spark, _fact(spark, folder), job_dir(spark, "write_sales_partitioned"))
+    return St.write_sales_partitioned(spark, _fact(spark, folder), run_dir(spark, "write_sales_partitioned"))
 
 
 def write_dimension_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return St.write_dimension_tables(spark, folder, job_dir(spark, "write_dimension_tables"))
+    return St.write_dimension_tables(spark, folder, run_dir(spark, "write_dimension_tables"))
 
 
 # --- generated star schema ---------------------------------------------------
@@ -363,7 +362,7 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
         promotions=_rows(s.promotion),
         sales=_rows(s.fact),
     )
-    return Sr.build_star_schema(spark, sizes, job_dir(spark, "build_star_schema"))
+    return Sr.build_star_schema(spark, sizes, run_dir(spark, "build_star_schema"))
 
 
 # --- churn model ---------------------------------------------------------------
@@ -372,7 +371,7 @@ _STAR_TABLES = ("fact_sales", "dim_store", "dim_product", "dim_customer", "dim_p
 
 
 def _digest(spark: SparkSession, folder: str) -> str:
-    return Ch.input_fingerprint(spark, [table_path(folder, t) for t in _STAR_TABLES])
+    return Ch.input_fingerprint(spark, [table_path(folder, t) for t in _STAR_TABLES]) + "-" + Ch.code_version()
 
 
 def _inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,11 +451,11 @@ def feature_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_model_report(spark: SparkSession, folder: str) -> DataFrame:
-    return Ch.report_with_artifacts(spark, _inputs(spark, folder), job_dir(spark, "churn_model_report"))
+    return Ch.report_with_artifacts(spark, _inputs(spark, folder), run_dir(spark, "churn_model_report"))
 
 
 def churn_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    return Ch.churn_end_to_end(spark, _star(spark, folder), job_dir(spark, "churn_end_to_end"))
+    return Ch.churn_end_to_end(spark, _star(spark, folder), run_dir(spark, "churn_end_to_end"))
 
 
 def _recency_scores(spark: SparkSession, folder: str) -> DataFrame:

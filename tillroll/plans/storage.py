@@ -16,28 +16,27 @@ from pyspark.sql import functions as F
 from tillroll.operators import quality as Q
 from tillroll.sources.schema import FACT_COLUMNS
 from tillroll.sources.sinks import files_per_value, overwrite_table, read_back
-from tillroll.sources.tables import read_table, table_path
+from tillroll.sources.tables import check_files, read_table, table_path
 
 DIMENSIONS = ("dim_store", "dim_product", "dim_promotion", "dim_customer")
 
 
-def load_fact_sales(spark: SparkSession, delivered: str, out_dir: str, files_per_date: int | None = None) -> DataFrame:
+def load_fact_sales(spark: SparkSession, delivered: str, out_dir: str, files_per_date: int = 1) -> DataFrame:
     """Read delivered sales files with the declared schema and store them by date.
 
     A file whose columns or types differ raises before anything is written.
-    ``files_per_date=None`` writes about 512 MB per file, one file per date for
-    small data.
+    Raise ``files_per_date`` where one date is too large for one file.
     """
+    check_files(spark, delivered, "fact_sales")
     fact = read_table(spark, delivered, "fact_sales")
     path = overwrite_table(fact, os.path.join(out_dir, "fact_sales"), "transaction_date", files_per_date)
     return read_back(spark, path, schema=fact.schema).select(*FACT_COLUMNS)
 
 
-def write_sales_partitioned(spark: SparkSession, fact: DataFrame, out_dir: str, files_per_date: int | None = None) -> DataFrame:
+def write_sales_partitioned(spark: SparkSession, fact: DataFrame, out_dir: str, files_per_date: int = 1) -> DataFrame:
     """Rewrite the fact partitioned by date; report lines and files per date.
 
-    ``files_per_date=None`` sizes the files per date from the data (one for
-    small data), so a large date is written by several tasks.
+    Each date is written by at most ``files_per_date`` tasks, one file each.
     """
     path = overwrite_table(fact, os.path.join(out_dir, "fact_sales_by_date"), "transaction_date", files_per_date)
     stored = read_back(spark, path, schema=fact.schema)

@@ -8,7 +8,9 @@ five tables that the metric operators take as arguments.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,20 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path)
 
 
+def check_files(spark: SparkSession, path: str, name: str) -> None:
+    """Fail if any single file at ``path`` lacks a declared column, adds one or changes a type.
+
+    A whole folder is read with one schema, which would turn a column that is
+    missing from some files into nulls.  Only file footers are read, by Spark.
+    """
+    files = [unquote(f) for f in spark.read.parquet(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        found = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
+    for file, schema in zip(files, found, strict=True):
+        if not same_columns(schema, SCHEMAS[name]):
+            raise SchemaMismatch(f"{name} in {file}: expected {SCHEMAS[name].simpleString()}, found {schema.simpleString()}")
+
+
 @dataclass(frozen=True)
 class Star:
     """The four dimensions and the sales fact."""

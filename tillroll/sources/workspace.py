@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +44,13 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """Folder for one job's stored tables and stream progress."""
     return os.path.join(shared_dir(spark), "tillroll", job)
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for the tables of one run of a job.
+
+    No run writes where another did, so earlier results stay readable and an
+    interrupted run leaves them as they were.  Old runs are kept until their
+    owner clears them.
+    """
+    return os.path.join(job_dir(spark, job), uuid.uuid4().hex)

@@ -40,12 +40,6 @@ def has_batches(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values written by the highest batch id."""
-    pick = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH)).alias("_v")
-    return log.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def before(batch_id: int) -> Column:
     """Rows written by batches earlier than ``batch_id`` (partition pruned)."""
     return F.col(BATCH) < F.lit(batch_id)

@@ -11,7 +11,6 @@ table under their batch id; a replayed batch replaces its own output.
 from __future__ import annotations
 
 import os
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +24,12 @@ from tillroll.streaming.batch_log import BATCH, has_batches, read_log, write_bat
 RESEND_HORIZON_HOURS = 72
 
 
-def _recent_ids(spark: SparkSession, clean: str, index: str, batch_id: int, since) -> DataFrame | None:
+def _recent_ids(spark: SparkSession, clean: str, index: str, batch_id: int, since_micros: int) -> DataFrame | None:
     if not has_batches(spark, index):
         return None
     recent = (
         read_log(spark, index)
-        .where((F.col(BATCH) < batch_id) & (F.col("last_arrival") >= F.lit(since)))
+        .where((F.col(BATCH) < batch_id) & (F.unix_micros("last_arrival") >= since_micros))
         .select(BATCH)
         .collect()
     )
@@ -50,13 +49,13 @@ def dedupe_sales_stream(
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         firsts = dedupe_fact_sales(batch)
-        bounds = firsts.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
-        if bounds.lo is None:
+        first = batch.agg(F.unix_micros(F.min("ingested_at"))).first()[0]
+        if first is None:
             return
-        seen = _recent_ids(spark, clean, index, batch_id, bounds.lo - timedelta(hours=horizon_hours))
+        seen = _recent_ids(spark, clean, index, batch_id, first - horizon_hours * 3_600_000_000)
         new = firsts if seen is None else firsts.join(seen, "transaction_id", "left_anti")
         write_batch(new, clean, batch_id)
-        write_batch(spark.createDataFrame([(bounds.hi,)], "last_arrival timestamp"), index, batch_id)
+        write_batch(batch.agg(F.max("ingested_at").alias("last_arrival")), index, batch_id)
 
     writer = (
         lines.writeStream.option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
