@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["dim_store", "dim_product", "dim_promotion", "dim_customer", "fact_sales"]
+TABLES = ["dim_store", "dim_product", "dim_promotion", "dim_customer", "fact_sales", "fact_order_line"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -51,12 +51,24 @@ def snapshot_date(fact: DataFrame) -> DataFrame:
     return fact.agg(F.max("transaction_date").alias("snapshot_date"))
 
 
-def customer_lines(fact: DataFrame, store: DataFrame, product: DataFrame, promotion: DataFrame) -> DataFrame:
-    """Buying customers' lines with the attributes and rounded measures features need."""
+def customer_lines(
+    fact: DataFrame, store: DataFrame | None, product: DataFrame | None, promotion: DataFrame | None
+) -> DataFrame:
+    """Buying customers' lines with the attributes and rounded measures features need.
+
+    A dimension given as None is not joined and leaves its attributes null.
+    """
     lines = fact.where(F.col("customer_id").isNotNull())
-    lines = with_discount(lines, promotion, types=True)
-    lines = lookup(lines, product, "product_id", ["category", "brand", "unit_cost"])
-    lines = lookup(lines, store, "store_id", ["region"])
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    if promotion is not None:
+        lines = with_discount(lines, promotion, types=True)
+    else:
+        lines = lines.withColumns({"discount_pct": number, "promotion_type": text, PROMO_HIT: F.lit(False)})
+    if product is not None:
+        lines = lookup(lines, product, "product_id", ["category", "brand", "unit_cost"])
+    else:
+        lines = lines.withColumns({"category": text, "brand": text, "unit_cost": number})
+    lines = lookup(lines, store, "store_id", ["region"]) if store is not None else lines.withColumn("region", text)
     return measured_lines(lines)
 
 
@@ -73,8 +85,8 @@ def _distinct(c: str, exact: bool) -> Column:
     return approx_distinct(c)
 
 
-def customer_aggregates(lines: DataFrame, exact_distinct: bool = False) -> DataFrame:
-    """All per-customer totals in one aggregate.
+def customer_aggregates(lines: DataFrame, exact_distinct: bool = False, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """All per-customer totals in one aggregate, by further ``keys`` if asked for.
 
     Exact distinct counts keep a set per customer; each set is bounded by the
     size of a fixed dimension (categories, brands, stores, promotion types).
@@ -97,20 +109,27 @@ def customer_aggregates(lines: DataFrame, exact_distinct: bool = False) -> DataF
     ]
     if "loyalty_tier" in lines.columns:
         aggs.append(F.first("loyalty_tier", ignorenulls=True).alias("loyalty_tier"))
-    g = lines.groupBy("customer_id").agg(*aggs)
+    g = lines.groupBy(*keys).agg(*aggs)
     return g.withColumns(
         {name: M.round_money(F.col(f"_{name}")) for name in _SUMS}
     ).withColumn("avg_discount_pct", M.ratio_half_up(F.col("_discount_sum"), F.col("transaction_count"), 4))
 
 
-def derive_features(agg: DataFrame, snapshot: DataFrame, customer: DataFrame | None = None, churn_days: int = CHURN_DAYS) -> DataFrame:
-    """Ratios, recency and label from the totals; tier from ``customer`` if given."""
+def derive_features(
+    agg: DataFrame, snapshot: DataFrame | None, customer: DataFrame | None = None, churn_days: int = CHURN_DAYS, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Ratios, recency and label from the totals; tier from ``customer`` if given.
+
+    Without ``snapshot`` the rows carry their own ``snapshot_date``.  Columns in
+    ``keep`` are returned as well.
+    """
     out = agg
     if customer is not None:
         out = out.join(customer.select("customer_id", "loyalty_tier"), "customer_id", "left")
     elif "loyalty_tier" not in out.columns:
         out = out.withColumn("loyalty_tier", F.lit(None).cast("string"))
-    out = out.crossJoin(F.broadcast(snapshot))
+    if snapshot is not None:
+        out = out.crossJoin(F.broadcast(snapshot))
     recency = F.datediff(F.col("snapshot_date"), F.col("last_purchase_date"))
     out = out.withColumns({
         "avg_transaction_value": M.ratio_half_up(F.col("total_revenue"), F.col("transaction_count"), 2),
@@ -122,7 +141,7 @@ def derive_features(agg: DataFrame, snapshot: DataFrame, customer: DataFrame | N
     })
     doubles = list(_SUMS) + ["avg_discount_pct"] + RATIOS
     return out.select(
-        *[M.as_double(F.col(c)).alias(c) if c in doubles else F.col(c) for c in FEATURE_COLUMNS]
+        *keep, *[M.as_double(F.col(c)).alias(c) if c in doubles else F.col(c) for c in FEATURE_COLUMNS]
     )
 
 
@@ -189,43 +208,53 @@ def churn_by(features: DataFrame, attribute: str) -> DataFrame:
 
 def _feature_view(
     fact: DataFrame,
-    store: DataFrame,
-    product: DataFrame,
-    promotion: DataFrame,
     columns: list[str],
+    store: DataFrame | None = None,
+    product: DataFrame | None = None,
+    promotion: DataFrame | None = None,
     customer: DataFrame | None = None,
     exact_distinct: bool = False,
+    dated: bool = False,
 ) -> DataFrame:
     """Some of the feature columns; Catalyst prunes the aggregates left unused.
 
-    The customer dimension is joined only when the tier is asked for.
+    Only the dimensions given are joined, and only ``dated`` views look up the
+    latest sale date.
     """
     agg = customer_aggregates(customer_lines(fact, store, product, promotion), exact_distinct)
-    return derive_features(agg, snapshot_date(fact), customer).select("customer_id", *columns)
+    if not dated:
+        agg = agg.withColumn("snapshot_date", F.lit(None).cast("date"))
+    return derive_features(agg, snapshot_date(fact) if dated else None, customer).select("customer_id", *columns)
 
 
-def customer_spend(fact: DataFrame, store: DataFrame, product: DataFrame, promotion: DataFrame) -> DataFrame:
+def customer_spend(fact: DataFrame, product: DataFrame, promotion: DataFrame) -> DataFrame:
     """Money totals, units and line count per customer from the rounded line measures."""
-    return _feature_view(fact, store, product, promotion, SPEND)
+    return _feature_view(fact, SPEND, product=product, promotion=promotion)
 
 
-def customer_promotion_affinity(fact: DataFrame, store: DataFrame, product: DataFrame, promotion: DataFrame) -> DataFrame:
+def customer_promotion_affinity(fact: DataFrame, promotion: DataFrame) -> DataFrame:
     """Lines with a known promotion and mean discount over all lines, per customer."""
-    return _feature_view(fact, store, product, promotion, AFFINITY)
+    return _feature_view(fact, AFFINITY, promotion=promotion)
 
 
 def customer_diversity(
-    fact: DataFrame, store: DataFrame, product: DataFrame, promotion: DataFrame, exact: bool = False
+    fact: DataFrame, product: DataFrame, promotion: DataFrame, exact: bool = False
 ) -> DataFrame:
     """Distinct categories, brands, stores and promotion types per customer."""
-    return _feature_view(fact, store, product, promotion, DIVERSITY, exact_distinct=exact)
+    return _feature_view(fact, DIVERSITY, product=product, promotion=promotion, exact_distinct=exact)
 
 
-def customer_attributes(fact: DataFrame, store: DataFrame, customer: DataFrame, product: DataFrame, promotion: DataFrame) -> DataFrame:
+def customer_attributes(fact: DataFrame, store: DataFrame, customer: DataFrame) -> DataFrame:
     """Loyalty tier as stored and the region of the earliest purchase, per customer."""
-    return _feature_view(fact, store, product, promotion, ATTRIBUTES, customer=customer)
+    return _feature_view(fact, ATTRIBUTES, store=store, customer=customer)
 
 
-def customer_ratios(fact: DataFrame, store: DataFrame, product: DataFrame, promotion: DataFrame) -> DataFrame:
+def customer_ratios(fact: DataFrame, product: DataFrame, promotion: DataFrame) -> DataFrame:
     """Revenue per line, margin over revenue and promoted share, per customer."""
-    return _feature_view(fact, store, product, promotion, RATIOS)
+    return _feature_view(fact, RATIOS, product=product, promotion=promotion)
+
+
+def customer_rfm(fact: DataFrame, promotion: DataFrame) -> DataFrame:
+    """Days since the last purchase, lines and revenue per customer."""
+    columns = ["days_since_last_purchase", "transaction_count", "total_revenue"]
+    return _feature_view(fact, columns, promotion=promotion, dated=True)

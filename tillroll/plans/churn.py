@@ -144,10 +144,12 @@ def churn_end_to_end(spark: SparkSession, star: Star, out_dir: str, files_per_da
     return report_with_artifacts(spark, inputs, out_dir)
 
 
-def recency_scores(fact: DataFrame, store: DataFrame, product: DataFrame, promotion: DataFrame) -> DataFrame:
+def recency_scores(fact: DataFrame) -> DataFrame:
     """Stored 60-day label against minus the line count (fewer lines, likelier churn)."""
-    labels = Ft.recency_churn_label(fact)
-    spend = Ft.customer_spend(fact, store, product, promotion).select(
-        "customer_id", (-F.col("transaction_count")).alias("score")
+    lines = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        (-F.count("*")).alias("score"), F.max("transaction_date").alias("_last")
+    )
+    days = F.datediff("snapshot_date", "_last")
+    return lines.crossJoin(F.broadcast(Ft.snapshot_date(fact))).select(
+        "customer_id", (days > Ft.CHURN_DAYS).cast("int").alias("churn_label"), "score"
     )
-    return labels.join(spend, "customer_id")

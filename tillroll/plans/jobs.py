@@ -13,9 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillroll.operators import baskets as Bk
+from tillroll.operators import cohorts as Co
 from tillroll.operators import enrich as En
 from tillroll.operators import evaluate as Ev
 from tillroll.operators import features as Ft
+from tillroll.operators import forecast as Fc
 from tillroll.operators import generate as G
 from tillroll.operators import lines as L
 from tillroll.operators import metrics as Mt
@@ -26,7 +29,7 @@ from tillroll.sources.sinks import overwrite_table, read_back
 from tillroll.plans import churn as Ch
 from tillroll.plans import star as Sr
 from tillroll.plans import storage as St
-from tillroll.sources.tables import Star, table_path
+from tillroll.sources.tables import Star, read_table, table_path
 from tillroll.sources.workspace import job_dir, run_dir
 
 
@@ -193,27 +196,27 @@ def snapshot_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
-    return Ft.customer_spend(s.fact, s.store, s.product, s.promotion)
+    return Ft.customer_spend(s.fact, s.product, s.promotion)
 
 
 def customer_promotion_affinity(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
-    return Ft.customer_promotion_affinity(s.fact, s.store, s.product, s.promotion)
+    return Ft.customer_promotion_affinity(s.fact, s.promotion)
 
 
 def customer_diversity(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
-    return Ft.customer_diversity(s.fact, s.store, s.product, s.promotion)
+    return Ft.customer_diversity(s.fact, s.product, s.promotion)
 
 
 def customer_diversity_exact(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
-    return Ft.customer_diversity(s.fact, s.store, s.product, s.promotion, exact=True)
+    return Ft.customer_diversity(s.fact, s.product, s.promotion, exact=True)
 
 
 def customer_attributes(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
-    return Ft.customer_attributes(s.fact, s.store, s.customer, s.product, s.promotion)
+    return Ft.customer_attributes(s.fact, s.store, s.customer)
 
 
 def customer_purchase_span(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +225,7 @@ def customer_purchase_span(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_ratios(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
-    return Ft.customer_ratios(s.fact, s.store, s.product, s.promotion)
+    return Ft.customer_ratios(s.fact, s.product, s.promotion)
 
 
 def recency_churn_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,8 +462,7 @@ def churn_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _recency_scores(spark: SparkSession, folder: str) -> DataFrame:
-    s = _star(spark, folder)
-    return Ch.recency_scores(s.fact, s.store, s.product, s.promotion)
+    return Ch.recency_scores(_fact(spark, folder))
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
@@ -490,3 +492,40 @@ def promotion_lift_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def signup_after_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     return Q.signup_after_first_purchase(s.fact, s.customer)
+
+
+# --- till orders ---------------------------------------------------------------
+
+def _order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, table_path(folder, "fact_order_line"), "fact_order_line")
+
+
+def basket_by_order(spark: SparkSession, folder: str) -> DataFrame:
+    return Bk.basket_by_order(_order_lines(spark, folder), _star(spark, folder).promotion)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return Bk.products_bought_together(_order_lines(spark, folder))
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommendations from all orders; the product links are stored once for both directions."""
+    lines = _order_lines(spark, folder)
+    return Bk.recommend_products(lines, Ch.pinned(Bk.products_bought_together(lines)))
+
+
+# --- customers and stores over time ----------------------------------------------
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Co.cohort_retention(s.fact, s.promotion)
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Co.customer_rfm_scores(Ch.pinned(Ft.customer_rfm(s.fact, s.promotion)))
+
+
+def forecast_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Fc.forecast_store_revenue(s.fact, s.promotion)

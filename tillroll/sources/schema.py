@@ -47,12 +47,26 @@ FACT_SALES = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+FACT_ORDER_LINE = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("store_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("promotion_id", T.LongType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("unit_price", T.DoubleType()),
+    T.StructField("ordered_at", T.TimestampType()),
+    T.StructField("ingested_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "dim_store": DIM_STORE,
     "dim_product": DIM_PRODUCT,
     "dim_promotion": DIM_PROMOTION,
     "dim_customer": DIM_CUSTOMER,
     "fact_sales": FACT_SALES,
+    "fact_order_line": FACT_ORDER_LINE,
 }
 
 FACT_COLUMNS = [f.name for f in FACT_SALES.fields]
