@@ -22,6 +22,7 @@ from tillroll.functions import money as M
 from tillroll.functions.hashing import uniform
 from tillroll.operators.evaluate import average_precision, roc_auc
 from tillroll.operators.ranking import with_row_number
+from tillroll.sources.workspace import pinned
 
 FEATURES = [
     "total_gross_revenue",
@@ -52,12 +53,17 @@ class SingleClassError(ValueError):
     """The labels hold one class only, so no classifier can be fitted."""
 
 
-def model_input(features: DataFrame, columns: list[str] = FEATURES, label_source: str = LABEL_SOURCE) -> DataFrame:
-    """Id, numeric features (as double) and label source; incomplete rows dropped."""
+def model_input(
+    features: DataFrame, columns: list[str] = FEATURES, label_source: str = LABEL_SOURCE, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Id, numeric features (as double) and label source; incomplete rows dropped.
+
+    Columns in ``keep`` come first and may be null.
+    """
     if label_source in columns:
         raise ValueError(f"{label_source} is the label source and cannot be a feature")
     out = features.select(
-        F.col("customer_id"), *[F.col(c).cast("double").alias(c) for c in columns], F.col(label_source).cast("int")
+        *keep, F.col("customer_id"), *[F.col(c).cast("double").alias(c) for c in columns], F.col(label_source).cast("int")
     )
     complete = F.lit(True)
     for c in columns:
@@ -121,7 +127,7 @@ def holdout_quota(counts: dict[int, int], test_size: float = 0.2) -> dict[int, i
     return quota
 
 
-def stratified_split(labels: DataFrame, test_size: float = 0.2, seed: int = 42, label: str = "churn_label") -> DataFrame:
+def stratified_split(labels: DataFrame, test_size: float = 0.2, seed: int | str = 42, label: str = "churn_label") -> DataFrame:
     """Assign each row to 'train' or 'test', keeping class shares exactly.
 
     Within a class, rows are ordered by a hash of (customer_id, seed) and the
@@ -201,7 +207,7 @@ class ChurnModel:
         return self.scaling.columns
 
 
-def fit_logistic(scaled: DataFrame, columns: list[str], label: str = "churn_label", c: float = 1.0, max_iter: int = MAX_ITER) -> tuple[LogisticRegressionModel, int]:
+def fit_logistic(scaled: DataFrame, columns: list[str], label: str = "churn_label", c: float = 1.0, max_iter: int = MAX_ITER, tol: float = 1e-12) -> tuple[LogisticRegressionModel, int]:
     """Ridge logistic regression of the summed log-loss plus |w|^2 / (2C).
 
     Spark averages the loss over rows, so the same minimiser is reached with
@@ -221,7 +227,7 @@ def fit_logistic(scaled: DataFrame, columns: list[str], label: str = "churn_labe
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=True,
-        tol=1e-12,
+        tol=tol,
         family="binomial",
     )
     return lr.fit(assembled.select("_features", F.col(label).cast("double").alias(label))), n
@@ -284,40 +290,74 @@ def training_summary(fitted: ChurnModel, inputs: DataFrame, labels: DataFrame, m
     )
 
 
-def churn_model_report(inputs: DataFrame, test_size: float = 0.2, seed: int = 42, quantile: float = 0.75, max_iter: int = MAX_ITER) -> tuple[DataFrame, ChurnModel]:
-    """Relabel, split, standardise on train, fit, and report fit and test quality."""
-    labels = rank_churn_label(inputs, quantile)
-    counts = class_counts(labels)
-    require_two_classes(counts)
+def split_rows(inputs: DataFrame, test_size: float = 0.2, seed: int = 42, quantile: float = 0.75) -> DataFrame:
+    """Model input with its rank label and split, stored once for all later steps.
+
+    Only ids, recency and labels pass through ranking and splitting.
+    """
+    labels = rank_churn_label(inputs.select("customer_id", LABEL_SOURCE), quantile)
     split = stratified_split(labels, test_size, seed)
-    rows = inputs.join(split.select("customer_id", "churn_label", "split"), "customer_id")
+    return pinned(inputs.join(split.select("customer_id", "churn_label", "split"), "customer_id"))
+
+
+def fitting_sample(train: DataFrame, share: float, seed: int = 42) -> DataFrame:
+    """``ceil(share * rows)`` training rows, drawn by a hash of their ids with class shares kept."""
+    if share == 1:
+        return train
+    drawn = stratified_split(train.select("customer_id", "churn_label"), share, f"fit:{seed}")
+    return train.join(drawn.where(F.col("split") == "test").select("customer_id"), "customer_id", "left_semi")
+
+
+def fit_on_train(
+    train: DataFrame, columns: list[str] = FEATURES, fit_share: float = 1.0, seed: int = 42, max_iter: int = MAX_ITER
+) -> ChurnModel:
+    """Fit on a share of the training rows, scaled by the statistics of all of them."""
+    scaling = fit_scaling(train, columns)
+    model, n = fit_logistic(apply_scaling(fitting_sample(train, fit_share, seed), scaling), columns, max_iter=max_iter)
+    return ChurnModel(model, scaling, n, int(model.summary.totalIterations))
+
+
+def quality(scored: DataFrame) -> DataFrame:
+    """One row: exact ``auc`` and ``average_precision`` of the churn probabilities."""
+    return roc_auc(scored, "churn_label", "churn_probability").crossJoin(
+        average_precision(scored, "churn_label", "churn_probability")
+    )
+
+
+def churn_model_report(
+    inputs: DataFrame,
+    test_size: float = 0.2,
+    seed: int = 42,
+    quantile: float = 0.75,
+    max_iter: int = MAX_ITER,
+    columns: list[str] = FEATURES,
+    fit_share: float = 1.0,
+) -> tuple[DataFrame, ChurnModel]:
+    """Relabel, split, standardise on train, fit, and report fit and test quality.
+
+    ``columns`` picks the features and ``fit_share`` the share of training rows
+    that the model is fitted on; all of both by default.
+    """
+    rows = split_rows(inputs, test_size, seed, quantile)
+    require_two_classes(class_counts(rows))
     train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
-    scaling = fit_scaling(train)
-    model, _ = fit_logistic(apply_scaling(train, scaling), FEATURES, max_iter=max_iter)
-    fitted = ChurnModel(model, scaling, train.count(), int(model.summary.totalIterations))
-    tr = score(fitted, train)
-    te = score(fitted, test)
-    sizes = split.groupBy().agg(
+    fitted = fit_on_train(train, columns, fit_share, seed, max_iter)
+    sizes = rows.agg(
         F.count_if(F.col("split") == "train").alias("train_rows"),
         F.count_if(F.col("split") == "test").alias("test_rows"),
         F.sum(F.when(F.col("split") == "train", F.col("churn_label"))).alias("_tp"),
         F.sum(F.when(F.col("split") == "test", F.col("churn_label"))).alias("_ep"),
     )
-    report = (
-        sizes.crossJoin(roc_auc(tr, "churn_label", "churn_probability").withColumnRenamed("auc", "_train_auc"))
-        .crossJoin(roc_auc(te, "churn_label", "churn_probability").withColumnRenamed("auc", "_test_auc"))
-        .crossJoin(average_precision(te, "churn_label", "churn_probability"))
-        .select(
-            "train_rows",
-            "test_rows",
-            M.as_double(M.ratio_half_up(F.col("_tp"), F.col("train_rows"), 4)).alias("train_churn_rate"),
-            M.as_double(M.ratio_half_up(F.col("_ep"), F.col("test_rows"), 4)).alias("test_churn_rate"),
-            F.lit(fitted.iterations).cast("int").alias("iterations"),
-            F.lit(max_iter).cast("int").alias("max_iter"),
-            F.round("_train_auc", 4).alias("train_auc"),
-            F.round("_test_auc", 4).alias("test_auc"),
-            F.round("average_precision", 4).alias("test_average_precision"),
-        )
+    train_auc = roc_auc(score(fitted, train), "churn_label", "churn_probability").withColumnRenamed("auc", "_train_auc")
+    report = sizes.crossJoin(train_auc).crossJoin(quality(score(fitted, rows.where(F.col("split") == "test")))).select(
+        "train_rows",
+        "test_rows",
+        M.as_double(M.ratio_half_up(F.col("_tp"), F.col("train_rows"), 4)).alias("train_churn_rate"),
+        M.as_double(M.ratio_half_up(F.col("_ep"), F.col("test_rows"), 4)).alias("test_churn_rate"),
+        F.lit(fitted.iterations).cast("int").alias("iterations"),
+        F.lit(max_iter).cast("int").alias("max_iter"),
+        F.round("_train_auc", 4).alias("train_auc"),
+        F.round("auc", 4).alias("test_auc"),
+        F.round("average_precision", 4).alias("test_average_precision"),
     )
     return report, fitted

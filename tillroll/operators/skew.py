@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import money as M
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.operators.lines import priced_lines
+from tillroll.sources.workspace import pinned
 
 #: Rules of the remedy recommendation, first match wins.
 TIER_NONE_BELOW_RATIO = 5.0
@@ -290,3 +291,48 @@ def adaptive_skew_join_totals(left: DataFrame, right: DataFrame, key: str, measu
     joined = left.select(key, measure).join(right.select(key).hint("shuffle_merge"), key, "inner")
     out = joined.groupBy(key).agg(F.count("*").alias("pair_count"), F.sum(measure).alias(f"total_{measure}"))
     return out.orderBy(F.col("pair_count").desc(), F.col(key)).limit(k)
+
+
+def split_partition_count(df: DataFrame) -> int:
+    """Shuffle partitions that adaptive execution split for skew when ``df`` last ran."""
+
+    def count(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return count(node.plan())
+        split = node.metrics().get("numSkewedPartitions")
+        children = node.children()
+        return (split.get().value() if split.isDefined() else 0) + sum(count(children.apply(i)) for i in range(children.size()))
+
+    return int(count(df._jdf.queryExecution().executedPlan()))
+
+
+def skewed_self_join(
+    fact: DataFrame,
+    key: str = "store_id",
+    factor: int = SKEW_FACTOR,
+    threshold_bytes: int = SKEW_THRESHOLD_BYTES,
+    advisory_bytes: int | None = None,
+) -> DataFrame:
+    """Join every line to the first line of its store, splitting hot partitions.
+
+    The first line is the one with the smallest transaction id, so each line
+    meets exactly one and the output is no larger than the fact.  Every row
+    also tells how many partitions of the join's input were split.  The join
+    runs here, and the session's settings are as before afterwards.
+    """
+    first = fact.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.min(F.struct("transaction_id", "ingested_at")).getField("transaction_id").alias("first_transaction_id")
+    )
+    # Spark splits a join only where both sides come straight from a shuffle.
+    first = pinned(first)
+    joined = fact.select(key, "transaction_id").join(first.hint("merge"), key)
+    out = joined.groupBy(key).agg(
+        F.count("transaction_id").alias("joined_lines"), F.min("first_transaction_id").alias("first_transaction_id")
+    )
+    with skew_join_settings(fact.sparkSession, factor, threshold_bytes, advisory_bytes):
+        stored = pinned(out)
+        split = split_partition_count(out)
+    return stored.withColumn("split_partitions", F.lit(split).cast("int"))

@@ -22,7 +22,7 @@ from tillroll.operators import features as Ft
 from tillroll.operators import model as Md
 from tillroll.sources.sinks import overwrite_table, read_back
 from tillroll.sources.tables import Star
-from tillroll.sources.workspace import shared_dir
+from tillroll.sources.workspace import pinned
 
 
 def model_input_from_star(star: Star) -> DataFrame:
@@ -31,12 +31,6 @@ def model_input_from_star(star: Star) -> DataFrame:
     return Md.model_input(feats)
 
 
-def pinned(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared folder and return the stored copy."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def save_model(fitted: Md.ChurnModel, out_dir: str) -> str:
     """Store the fitted model with its feature list and scaling statistics."""
     path = os.path.join(out_dir, "churn_model")

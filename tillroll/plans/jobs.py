@@ -23,10 +23,12 @@ from tillroll.operators import generate as G
 from tillroll.operators import lines as L
 from tillroll.operators import metrics as Mt
 from tillroll.operators import model as Md
+from tillroll.operators import model_trials as Tr
 from tillroll.operators import quality as Q
 from tillroll.operators import skew as Sk
 from tillroll.sources.sinks import overwrite_table, read_back
 from tillroll.plans import churn as Ch
+from tillroll.plans import named as Nm
 from tillroll.plans import star as Sr
 from tillroll.plans import storage as St
 from tillroll.sources.tables import Star, read_table, table_path
@@ -386,7 +388,7 @@ def _inputs(spark: SparkSession, folder: str) -> DataFrame:
 def _labels(spark: SparkSession, folder: str, inputs: DataFrame) -> DataFrame:
     """Rank churn labels stored once per version of the input tables."""
     path = os.path.join(job_dir(spark, "rank_churn_label"), _digest(spark, folder))
-    return Ch.stored_once(spark, path, lambda: Md.rank_churn_label(inputs))
+    return Ch.stored_once(spark, path, lambda: Md.rank_churn_label(inputs.select("customer_id", Md.LABEL_SOURCE)))
 
 
 def model_input(spark: SparkSession, folder: str) -> DataFrame:
@@ -529,3 +531,22 @@ def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     return Fc.forecast_store_revenue(s.fact, s.promotion)
+
+
+# --- named tables, skewed joins and model trials ------------------------------------
+
+def refresh_named_tables(spark: SparkSession, folder: str, database: str = "retail") -> DataFrame:
+    return Nm.refresh_named_tables(spark, _star(spark, folder), database, run_dir(spark, "refresh_named_tables"))
+
+
+def skewed_self_join_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return Sk.skewed_self_join(_fact(spark, folder))
+
+
+def churn_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return Tr.churn_feature_sets(_inputs(spark, folder))
+
+
+def churn_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder)
+    return Tr.churn_backtest(s.fact, s.store, s.product, s.promotion)

@@ -8,10 +8,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
+def _writer(df: DataFrame, partition_by: str | None, files_per_partition: int, fmt: str) -> DataFrameWriter:
+    if partition_by is None:
+        return df.write.format(fmt).mode("overwrite")
+    keys = [F.col(partition_by)]
+    if files_per_partition > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition)))
+    writer = df.repartition(*keys).write.format(fmt).mode("overwrite")
+    return writer.option("partitionOverwriteMode", "static").partitionBy(partition_by)
+
+
 def overwrite_table(
     df: DataFrame,
     path: str,
@@ -26,23 +36,28 @@ def overwrite_table(
     so a value is written by at most that many tasks, hence at most that many
     files, and a large value can still be spread over several writers.
     """
-    writer_df = df
-    if partition_by is not None:
-        keys = [F.col(partition_by)]
-        if files_per_partition > 1:
-            keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition)))
-        writer_df = df.repartition(*keys)
-    writer = (
-        writer_df.write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-    )
-    if partition_by is not None:
-        writer = writer.partitionBy(partition_by)
-    writer.save(path)
+    _writer(df, partition_by, files_per_partition, fmt).save(path)
     return path
 
 
+def overwrite_named_table(
+    df: DataFrame,
+    name: str,
+    path: str,
+    partition_by: str | None = None,
+    files_per_partition: int = 1,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Make the catalogue table ``name`` hold ``df``, rows and schema, and read it by name.
+
+    The files go to ``path``, which should be new for every run: frames that
+    still read the table's earlier files stay valid, and files left by a
+    stopped run are never in the way.  Columns keep their order.
+    """
+    _writer(df, partition_by, files_per_partition, fmt).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name).select(*df.columns)
+
+
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Read a table written by ``overwrite_table``.
 

@@ -8,6 +8,7 @@ five tables that the metric operators take as arguments.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -51,6 +52,17 @@ def check_files(spark: SparkSession, path: str, name: str) -> None:
             raise SchemaMismatch(f"{name} in {file}: expected {SCHEMAS[name].simpleString()}, found {schema.simpleString()}")
 
 
+def named_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A catalogue table with its declared columns and types, failing on drift.
+
+    Partition columns come last in a catalogue table, so order is not checked.
+    """
+    declared, found = SCHEMAS[name], spark.table(f"{database}.{name}")
+    if {f.name: f.dataType for f in found.schema} != {f.name: f.dataType for f in declared}:
+        raise SchemaMismatch(f"{database}.{name}: expected {declared.simpleString()}, found {found.schema.simpleString()}")
+    return found.select(*declared.names)
+
+
 @dataclass(frozen=True)
 class Star:
     """The four dimensions and the sales fact."""
@@ -63,13 +75,20 @@ class Star:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Star":
-        def t(name: str) -> DataFrame:
-            return read_table(spark, table_path(folder, name), name)
+        """The tables stored in a folder."""
+        return cls._of(lambda name: read_table(spark, table_path(folder, name), name))
 
+    @classmethod
+    def named(cls, spark: SparkSession, database: str) -> "Star":
+        """The tables that a catalogue database holds under their own names."""
+        return cls._of(lambda name: named_table(spark, database, name))
+
+    @classmethod
+    def _of(cls, table: Callable[[str], DataFrame]) -> "Star":
         return cls(
-            fact=t("fact_sales"),
-            store=t("dim_store"),
-            product=t("dim_product"),
-            customer=t("dim_customer"),
-            promotion=t("dim_promotion"),
+            fact=table("fact_sales"),
+            store=table("dim_store"),
+            product=table("dim_product"),
+            customer=table("dim_customer"),
+            promotion=table("dim_promotion"),
         )
