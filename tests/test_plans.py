@@ -1,8 +1,11 @@
 """Physical plan shapes that matter at scale."""
 
+import re
+
 from tillroll.operators import enrich as En
 from tillroll.operators import features as Ft
 from tillroll.operators import metrics as Mt
+from tillroll.operators import model as Md
 from tillroll.operators import skew as Sk
 from tillroll.plans import jobs
 from tillroll.sources.tables import Star
@@ -51,11 +54,21 @@ def test_customer_dimension_joins_after_aggregation(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_rank_windows_are_partitioned(spark, sf001):
-    p = plan(jobs.rank_churn_label(spark, sf001))
-    for line in p.splitlines():
-        if "Window [" in line:
-            assert "_range_part" in line
+def test_rank_windows_are_partitioned(spark):
+    df = spark.range(100).selectExpr("id AS customer_id", "int(id % 7) AS days_since_last_purchase")
+    windows = [line for line in plan(Md.rank_churn_label(df)).splitlines() if "Window [" in line]
+    assert windows and all("_range_part" in line for line in windows)
+
+
+def test_customer_views_join_only_what_they_need(spark, sf001):
+    def scans(df):
+        return sorted(re.findall(r"FileScan parquet.*?/(\w+)\.parquet", plan(df)))
+
+    assert scans(jobs.customer_spend(spark, sf001)) == ["dim_product", "dim_promotion", "fact_sales"]
+    assert scans(jobs.customer_promotion_affinity(spark, sf001)) == ["dim_promotion", "fact_sales"]
+    assert scans(jobs.customer_attributes(spark, sf001)) == ["dim_customer", "dim_store", "fact_sales"]
+    assert scans(jobs.churn_injection_check(spark, sf001)) == ["fact_sales"]
+    assert scans(jobs.split_revenue_by_store(spark, sf001)) == ["dim_promotion", "fact_sales", "fact_sales"]
 
 
 def test_adaptive_skew_join_splits_hot_partition(spark, sf001):

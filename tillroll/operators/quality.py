@@ -147,8 +147,8 @@ def churn_injection_check(fact: DataFrame, cutoff: str = "2024-07-01") -> DataFr
     g = per_customer.groupBy(segment.alias("segment")).agg(
         F.count("*").alias("customers"), F.sum("_lines").alias("lines")
     )
-    total = per_customer.agg(F.count("*").alias("_all"))
-    return g.crossJoin(F.broadcast(total)).select(
+    # At most three segments are left, so a window over all of them is tiny.
+    return g.withColumn("_all", F.sum("customers").over(Window.partitionBy(F.lit(0)))).select(
         "segment",
         "customers",
         "lines",

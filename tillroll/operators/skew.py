@@ -145,25 +145,16 @@ def split_revenue_by_store(
     ``hot`` is a frame of hot key values (default: the top key of
     ``hot_keys``); it is broadcast when its size is within the broadcast bound.  Hot lines
     are summed per (store, spread) over ``parallelism`` buckets, then per
-    store; the other lines, including the null store, are summed directly.
-    Matching is null-safe, so every line lands in exactly one branch.
+    store; the other lines, including the null store, share one bucket per
+    store.  One pass over the lines serves both.
     """
     lines = priced_lines(fact, promotion)
     if hot is None:
         hot = hot_keys(fact, key, k=1)
     flags = bounded_broadcast(hot.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_hot", F.lit(True)))
-    lines = lines.join(flags, key, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
-    hot_part = (
-        lines.where(F.col("_hot"))
-        .withColumn("_spread", F.pmod(F.xxhash64("transaction_id"), F.lit(parallelism)))
-        .groupBy(key, "_spread")
-        .agg(F.sum("net").alias("_net"))
-        .groupBy(key)
-        .agg(F.sum("_net").alias("_net"))
-    )
-    cold_part = lines.where(~F.col("_hot")).groupBy(key).agg(F.sum("net").alias("_net"))
-    both = hot_part.unionByName(cold_part)
-    total = both.select(key, M.as_double(M.round_money(F.col("_net"))).alias("total_net_revenue"))
+    spread = F.when(F.col("_hot"), F.pmod(F.xxhash64("transaction_id"), F.lit(parallelism))).otherwise(F.lit(-1).cast("long"))
+    partial = lines.join(flags, key, "left").groupBy(key, spread.alias("_spread")).agg(F.sum("net").alias("_net"))
+    total = partial.groupBy(key).agg(M.as_double(M.round_money(F.sum("_net"))).alias("total_net_revenue"))
     return _sorted_totals(total, key, "total_net_revenue")
 
 

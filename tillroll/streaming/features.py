@@ -3,27 +3,33 @@
 Every micro-batch reduces its lines to one mergeable row per touched
 customer: decimal sums, counts, first and last dates, the earliest
 (time, region) pair and HLL sketches of the distinct values.  That row is
-stored under the batch id (a replay overwrites it).  The feature table is the
-merge of all stored rows: sums add, sketches union, minima and maxima combine,
-so the result equals the batch feature build over all lines.  Recency, tenure
-and the label derive from the latest sale date over all batches, so they move
-for every customer when that date moves.  Every ``compact_every`` batches the
-stored rows are merged into one compacted table, which bounds the read cost.
+stored under the batch id (a replay overwrites it).  Merged over all batches,
+these rows give what a feature build over all lines gives: sums add, sketches
+unite, minima and maxima combine.  Every ``compact_every`` batches they are
+merged into one compacted table, which bounds the read cost.
+
+The feature table holds one current row per customer, in partitions by a hash
+of the id.  A batch rewrites the partitions of the customers it touched, or all
+of them when the latest sale date moved, since recency, tenure and label then
+change for everyone.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import money as M
 from tillroll.functions.sketches import distinct_sketch, estimate, merge_sketches
-from tillroll.operators.features import customer_lines, derive_features
+from tillroll.operators.features import FEATURE_COLUMNS, customer_lines, derive_features
 from tillroll.operators.lines import PROMO_HIT
-from tillroll.streaming.batch_log import BATCH, has_batches, read_log, write_batch
+from tillroll.streaming.batch_log import BATCH, before, has_batches, read_log, write_batch
+
+#: Partition column of the feature table.
+GROUP = "customer_group"
 
 _SUMS = ["gross_revenue", "discount_amount", "net_revenue", "cost", "gross_margin"]
 _TOTALS = {
@@ -105,6 +111,7 @@ class _Paths:
         self.partials = os.path.join(out_dir, "partials")
         self.dates = os.path.join(out_dir, "latest_dates")
         self.compacted = os.path.join(out_dir, "compacted")
+        self.table = os.path.join(out_dir, "table")
         self.checkpoint = os.path.join(out_dir, "checkpoint")
 
 
@@ -133,6 +140,25 @@ def _mergeable_state(spark: SparkSession, paths: _Paths, upto: int | None = None
     return out
 
 
+def _group(groups: int) -> Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(groups)).cast("int")
+
+
+def _upsert(spark: SparkSession, paths: _Paths, batch_id: int, customer: DataFrame, groups: int) -> None:
+    """Rewrite the feature rows that the batch changed, from the merged state up to it."""
+    dates = read_log(spark, paths.dates).where(F.col(BATCH) <= batch_id)
+    snapshot = dates.agg(F.max("latest_date").alias("snapshot_date"))
+    earlier = dates.where(before(batch_id)).agg(F.max("latest_date")).first()[0]
+    state = _mergeable_state(spark, paths, upto=batch_id).withColumn(GROUP, _group(groups))
+    if snapshot.first()[0] == earlier:
+        batch = read_log(spark, paths.partials).where(F.col(BATCH) == batch_id)
+        touched = [r[0] for r in batch.select(_group(groups)).distinct().collect()]
+        state = state.where(F.col(GROUP).isin(touched))
+    rows = finish(merge_partials(state.drop(GROUP)), snapshot, customer).withColumn(GROUP, _group(groups))
+    writer = rows.repartition(GROUP).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(GROUP).parquet(paths.table)
+
+
 def customer_features_incremental(
     lines: DataFrame,
     store: DataFrame,
@@ -142,19 +168,25 @@ def customer_features_incremental(
     out_dir: str,
     compact_every: int = 20,
     available_now: bool = True,
+    groups: int = 16,
 ) -> StreamingQuery:
-    """Start the stream that folds each batch of lines into the feature state."""
+    """Start the stream that keeps the feature table below ``out_dir`` current.
+
+    ``groups`` is the number of partitions of that table; choose it so that one
+    partition's customers fit in one task, and keep it for the life of the table.
+    """
     paths = _Paths(out_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest = batch.agg(F.max("transaction_date").alias("latest_date"))
-        write_batch(latest, paths.dates, batch_id)
-        measured = customer_lines(batch, store, product, promotion)
-        write_batch(partial_aggregates(measured), paths.partials, batch_id)
+        batch.persist()
+        write_batch(batch.agg(F.max("transaction_date").alias("latest_date")), paths.dates, batch_id)
+        write_batch(partial_aggregates(customer_lines(batch, store, product, promotion)), paths.partials, batch_id)
+        batch.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
             state = _mergeable_state(spark, paths, upto=batch_id)
             write_batch(merge_partials(state), paths.compacted, batch_id)
+        _upsert(spark, paths, batch_id, customer, groups)
 
     writer = (
         lines.writeStream.option("checkpointLocation", paths.checkpoint)
@@ -165,11 +197,6 @@ def customer_features_incremental(
     return writer.start()
 
 
-def current_features(spark: SparkSession, out_dir: str, customer: DataFrame) -> DataFrame:
-    """The feature table as of the last completed batch."""
-    paths = _Paths(out_dir)
-    state = _mergeable_state(spark, paths)
-    snapshot = read_log(spark, paths.dates).agg(F.max("latest_date").alias("snapshot_date"))
-    return finish(merge_partials(state), snapshot, customer)
-
-
+def current_features(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stored feature table as of the last completed batch."""
+    return spark.read.parquet(_Paths(out_dir).table).select(*FEATURE_COLUMNS)
