@@ -1,9 +1,13 @@
-"""Row-for-row comparison of a Spark result with DuckDB over the same tables."""
+"""Row-for-row comparison of a Spark result with DuckDB over the same tables.
+
+Where the SQL ends by sorting its rows, their order is compared too.
+"""
 
 from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
 
 import duckdb
@@ -42,3 +46,5 @@ def assert_same_rows(spark_df, folder: str, sql: str) -> None:
         only_spark = list((a - b).elements())[:5]
         only_duck = list((b - a).elements())[:5]
         raise AssertionError(f"rows differ: spark-only {only_spark} duckdb-only {only_duck}")
+    if re.search(r"ORDER BY [^()]*$", sql):
+        assert [tuple(map(_norm, r)) for r in got] == [tuple(map(_norm, r)) for r in expected], "row order differs"

@@ -89,7 +89,13 @@ def test_named_tables_and_rerun(spark, tiny):
 def test_self_join_reports_split_partitions(spark, sf001):
     fact = Star.load(spark, sf001).fact.repartition(16)
     keys = {k: spark.conf.get(k, None) for k in Sk.skew_join_settings.KEYS}
-    rows = Sk.skewed_self_join(fact, factor=2, threshold_bytes=1024, advisory_bytes=1024).collect()
+    # Many small partitions, so that the busiest store's stands out.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = Sk.skewed_self_join(fact, factor=2, threshold_bytes=1024, advisory_bytes=1024).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert {k: spark.conf.get(k, None) for k in keys} == keys
     counts = {r.store_id: r.row_count for r in jobs.key_counts(spark, sf001).collect() if r.store_id is not None}
     assert {r.store_id: r.joined_lines for r in rows} == counts
