@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.hot_keys import join_counted
 from tillroll.llm.storage import stored
 
 
@@ -20,8 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def to_smallest(links: DataFrame) -> DataFrame:
         """Links ``(a, b)`` with b and a itself tied to the smallest of a and its b's."""
-        least = links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-        return links.join(least, "a")
+        least = links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"), F.count("*").alias("n"))
+        return join_counted(links, least, ["a"])
 
     links = stored(edges.select("a", "b").where("a != b").distinct())
     mark = None

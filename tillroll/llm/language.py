@@ -137,19 +137,20 @@ def held_out(id_: Column) -> Column:
 def training_rows(docs: DataFrame, how: Training, id_col: str, text_col: str, lang_col: str) -> list:
     """A sample of labelled pieces of text, about ``rows_per_language`` rows for each language.
 
-    Rows are drawn by a hash of their id and pieces by a hash of id and text, so
-    the same table gives the same sample.
+    Rows are drawn by a hash of their id, or of their text if they have none, so
+    the same table gives the same sample.  Repeated rows count once.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~F.coalesce(held_out(F.col("id")), F.lit(False)))
     share = {r.lang: how.rows_per_language / r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not share:
         return []
-    draw = F.pmod(F.xxhash64("id", F.lit(how.seed)), F.lit(1_000_000)) / 1e6
+    draw = F.pmod(F.xxhash64("id", F.when(F.col("id").isNull(), F.col("text")), F.lit(how.seed)), F.lit(1_000_000)) / 1e6
     drawn = rows.where(draw < F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")])
     room = F.greatest(F.char_length("text") - WINDOW, F.lit(1))
     pieces = [F.substring("text", F.pmod(F.xxhash64("id", F.lit(k)), room).cast("int") + 1, F.lit(WINDOW)) for k in range(how.windows)]
-    return drawn.select("id", "lang", F.explode(F.array(*pieces)).alias("piece")).where(F.col("piece").rlike(r"\p{L}")).orderBy("id", "piece").collect()
+    cut = drawn.select("id", "lang", F.posexplode(F.array(*pieces)).alias("k", "piece")).where(F.col("piece").rlike(r"\p{L}"))
+    return cut.distinct().orderBy("id", "piece", "lang").collect()
 
 
 def fit(docs: DataFrame, how: Training = Training(), id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Network | None:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.hot_keys import join_counted
 from tillroll.llm.storage import stored
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -109,12 +110,12 @@ def near_duplicates(
     if distance % 2:
         raise ValueError("distance must be even")
     rows = stored(fingerprints(docs, words, id_col, text_col))
-    groups = stored(rows.groupBy("fp").agg(F.min("id").alias("first")))
+    groups = stored(rows.groupBy("fp").agg(F.min("id").alias("first"), F.count("*").alias("n")))
     roots = connected_components(close_links(groups.select("fp"), distance, blocks))
-    owned = groups.join(roots, groups.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    owned = groups.join(roots, groups.fp == roots.node, "left").select("fp", "first", "n", F.coalesce("root", "fp").alias("root"))
     named = owned.groupBy("root").agg(F.min("first").alias("component"))
-    labels = owned.join(named, "root").select("fp", "component")
-    return rows.join(labels, "fp").select("id", "fp", "component")
+    labels = stored(owned.join(named, "root").select("fp", "component", "n"))
+    return join_counted(rows, labels, ["fp"]).select("id", "fp", "component")
 
 
 def duplicate_groups(docs: DataFrame, words: int = 3, distance: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -19,6 +19,29 @@ def no_spans() -> Column:
     return F.array().cast(SPANS)
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array combined with all before it, such as running sums.
+
+    Every turn combines elements twice as far apart, so ``n`` elements take
+    ``n log n`` steps; appending to a growing array would take ``n * n``.
+    """
+
+    def turn(acc: Column, k: Column) -> Column:
+        def reach(x: Column, i: Column) -> Column:
+            far = F.get(acc, i - F.call_function("shiftleft", F.lit(1), k))
+            return F.when(far.isNull(), x).otherwise(combine(far, x))
+
+        return F.transform(acc, reach)
+
+    turns = F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
+    return F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(31)), F.lit(1), turns), values, turn)
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def find(text: Column, pattern: str, keep: Callable[[Column], Column] | None = None, context: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` in ``text``, in order.
 
@@ -31,19 +54,23 @@ def find(text: Column, pattern: str, keep: Callable[[Column], Column] | None = N
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
     )
 
-    def step(acc: Column, piece: Column) -> Column:
-        gap, hit = piece["gap"], piece["hit"]
-        start = acc["at"] + F.char_length(gap)
-        end = start + F.coalesce(F.char_length(hit), F.lit(0))
-        before = F.right(gap, F.lit(context)) if context else F.lit(None).cast("string")
-        found = F.struct(start.alias("start"), end.alias("end"), hit.alias("value"), before.alias("before"))
-        good = hit.isNotNull() if keep is None else hit.isNotNull() & keep(hit)
-        return F.struct(
-            end.alias("at"), F.when(good, F.concat(acc["out"], F.array(found))).otherwise(acc["out"]).alias("out")
-        )
-
-    begin = F.struct(F.lit(0).alias("at"), no_spans().alias("out"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, begin, step, lambda acc: acc["out"])).otherwise(no_spans())
+    def length(piece: Column) -> Column:
+        return F.char_length(piece["gap"]) + F.coalesce(F.char_length(piece["hit"]), F.lit(0))
+
+    def spans(pieces: Column, ends: Column) -> Column:
+        def span(piece: Column, end: Column) -> Column:
+            before = F.right(piece["gap"], F.lit(context)) if context else F.lit(None).cast("string")
+            return F.struct(
+                (end - F.char_length(piece["hit"])).alias("start"), end.alias("end"),
+                piece["hit"].alias("value"), before.alias("before"))
+
+        def good(s: Column) -> Column:
+            return s["value"].isNotNull() if keep is None else s["value"].isNotNull() & keep(s["value"])
+
+        return F.filter(F.zip_with(pieces, ends, span), good)
+
+    found = bind(pieces, lambda p: spans(p, running(F.transform(p, length), lambda a, b: a + b)))
+    return F.when(text.rlike(pattern), found).otherwise(no_spans())
 
 
 def labelled(kind: str, spans: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.hot_keys import join_counted
 from tillroll.operators.joins import bounded_broadcast
 
 #: Hexadecimal digits of the joined hash prefix.
@@ -52,19 +53,19 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", id_col: st
     known = known.withColumn("short", F.substring("digest", 1, PREFIX))
 
     rows = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
-    places = rows.select("host", "path").where("host != ''").distinct()
+    places = rows.groupBy("host", "path").agg(F.count("*").alias("n"))
     suffixes = F.array(*[
         F.when(F.size(F.split("host", r"\.")) >= n, F.substring_index("host", ".", -n)) for n in sorted(shape["labels"])
     ] or [F.lit(None).cast("string")])
     prefixes = F.array(*[
         F.when(F.char_length("path") >= n, F.substring("path", 1, n)) for n in sorted(shape["lengths"])
     ] or [F.lit(None).cast("string")])
-    tried = places.select("host", "path", F.explode(F.array_compact(suffixes)).alias("h"), prefixes.alias("ps"))
-    tried = tried.select("host", "path", "h", F.explode(F.array_compact("ps")).alias("p"))
-    tried = tried.select("host", "path", F.sha2(F.concat_ws("\n", "h", "p"), 256).alias("full"))
-    hits = tried.join(bounded_broadcast(known), F.substring("full", 1, PREFIX) == F.col("short")).where("full = digest")
+    tried = places.select("host", "path", "n", F.explode_outer(F.array_compact(suffixes)).alias("h"), prefixes.alias("ps"))
+    tried = tried.select("host", "path", "n", "h", F.explode_outer(F.array_compact("ps")).alias("p"))
+    tried = tried.select("host", "path", "n", F.sha2(F.concat("h", F.lit("\n"), "p"), 256).alias("full"))
+    hits = tried.join(bounded_broadcast(known), F.substring("full", 1, PREFIX) == F.col("short"), "left")
     order = F.struct(F.char_length("rule").alias("n"), "host_length", (F.col("verdict") == "block").alias("b"), "rule", "verdict")
-    decided = hits.groupBy("host", "path").agg(F.max(order).alias("best"))
-    return rows.join(decided, ["host", "path"], "left").select(
+    decided = hits.groupBy("host", "path").agg(F.max(F.when(F.col("full") == F.col("digest"), order)).alias("best"), F.first("n").alias("n"))
+    return join_counted(rows, decided, ["host", "path"]).select(
         F.col("id").alias(id_col), "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce(F.col("best.verdict"), F.lit(default)).alias("verdict"))

@@ -25,6 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.hot_keys import join_counted
 from tillroll.llm.storage import stored
 from tillroll.operators.joins import BROADCAST_LIMIT_ROWS
 from tillroll.sources.workspace import job_dir
@@ -74,10 +75,12 @@ def write_archives(
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     rows = pages.select(
         F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("uri"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    copies = rows.where(F.length("payload") >= REVISIT_BYTES).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    copies = stored(copies.where("n > 1").select("digest", "first"))
-    side = F.broadcast(copies) if copies.count() <= BROADCAST_LIMIT_ROWS else copies
-    rows = rows.join(side, "digest", "left").withColumn("first", F.when(F.col("id") != F.col("first"), F.col("first")))
+    whole = F.min(F.when(F.length("payload") >= REVISIT_BYTES, F.col("id")))
+    copies = rows.groupBy("digest").agg(whole.alias("first"), F.count("*").alias("n"))
+    copies = stored(copies.where("n > 1"))
+    few = copies.count() <= BROADCAST_LIMIT_ROWS
+    rows = rows.join(F.broadcast(copies.drop("n")), "digest", "left") if few else join_counted(rows, copies, ["digest"], "left")
+    rows = rows.withColumn("first", F.when(F.col("id") != F.col("first"), F.col("first")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, at = fs.FileSystem.from_uri(folder)
