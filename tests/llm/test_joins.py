@@ -19,7 +19,7 @@ def test_hot_keys_join_like_any_other(spark):
 
 def test_running_totals(spark):
     sizes = spark.createDataFrame([([],), ([5],), ([3, 1, 4, 1, 5, 9, 2, 6, 5],), (None,)], "v array<int>")
-    sums = [r[0] for r in sizes.select(spans.running(F.col("v"), lambda a, b: a + b)).collect()]
+    sums = [r[0] for r in sizes.select(spans.running(F.col("v"), lambda a, b: F.coalesce(a, F.lit(0)) + b)).collect()]
     assert sums == [[], [5], [3, 4, 8, 9, 14, 23, 25, 31, 36], None]
     tops = [r[0] for r in sizes.select(spans.running(F.col("v"), F.greatest)).collect()]
     assert tops[2] == [3, 3, 4, 4, 5, 9, 9, 9, 9]

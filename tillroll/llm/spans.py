@@ -22,14 +22,14 @@ def no_spans() -> Column:
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element of an array combined with all before it, such as running sums.
 
+    ``combine`` gets a null for what comes before the first element.
     Every turn combines elements twice as far apart, so ``n`` elements take
     ``n log n`` steps; appending to a growing array would take ``n * n``.
     """
 
     def turn(acc: Column, k: Column) -> Column:
         def reach(x: Column, i: Column) -> Column:
-            far = F.get(acc, i - F.call_function("shiftleft", F.lit(1), k))
-            return F.when(far.isNull(), x).otherwise(combine(far, x))
+            return combine(F.get(acc, i - F.call_function("shiftleft", F.lit(1), k)), x)
 
         return F.transform(acc, reach)
 
@@ -69,7 +69,7 @@ def find(text: Column, pattern: str, keep: Callable[[Column], Column] | None = N
 
         return F.filter(F.zip_with(pieces, ends, span), good)
 
-    found = bind(pieces, lambda p: spans(p, running(F.transform(p, length), lambda a, b: a + b)))
+    found = bind(pieces, lambda p: spans(p, running(F.transform(p, length), lambda a, b: F.coalesce(a, F.lit(0)) + b)))
     return F.when(text.rlike(pattern), found).otherwise(no_spans())
 
 
