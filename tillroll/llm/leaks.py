@@ -4,8 +4,9 @@ Benchmark items are cut into passages and weighted by TF-IDF, with document
 frequencies counted over the whole corpus.  A randomised SVD, whose products
 run as Spark jobs over the passages, gives their latent space.  Every passage of
 every document is projected into it; where the cosine with a benchmark passage
-is high enough, the longest common subsequence of words decides, and for looser
-matches the item's answer, its last words, must be there too.
+is high enough, the longest common subsequence of words decides.  Looser matches
+must have the item's answer, its last words, so every place that has an answer
+is compared with its item too, whatever the cosine.
 
 Items are handled in blocks of bounded size, so what goes to every task does
 not grow with the benchmark; each block is a pass over the corpus.
@@ -38,7 +39,7 @@ class Retrieval:
     words: int = 32
     stride: int = 16
     dimensions: int = 512
-    cosine: float = 0.5
+    cosine: float = 0.3
     copied: float = 0.8
     paraphrased: float = 0.5
     answer: int = 4
@@ -135,6 +136,14 @@ def _has_run(text: list[bytes], run: list[bytes]) -> bool:
     return any(text[i : i + len(run)] == run for i in range(len(text) - len(run) + 1))
 
 
+def _run_marks(ids: np.ndarray, length: int) -> np.ndarray:
+    """A number for every run of ``length`` words, the same for equal runs."""
+    marks = np.zeros(max(0, len(ids) - length + 1), dtype=np.int64)
+    for j in range(length):
+        marks = marks * 0x9E3779B97F4A7C1 + ids[j : j + len(marks)]
+    return marks
+
+
 class _Search:
     """One block of items, their latent passages, and the search of a text for them."""
 
@@ -143,6 +152,14 @@ class _Search:
         self.weights = np.append(weights, other).astype(np.float32)
         self.distinct = [frozenset(words) for _, words in items]
         self.widest = max(len(words) for _, words in items)
+        # Answers by their length, each with the sum that marks its run of words and the items that end in it.
+        self.answers: dict[int, tuple[np.ndarray, dict[int, list[int]]]] = {}
+        by_length: dict[int, dict[int, list[int]]] = {}
+        for i, (_, words) in enumerate(items):
+            answer = np.array([known[w] for w in words[-how.answer :]])
+            by_length.setdefault(len(answer), {}).setdefault(int(_run_marks(answer, len(answer))[0]), []).append(i)
+        for length, ending in by_length.items():
+            self.answers[length] = np.array(sorted(ending)), ending
         cut = [(i, np.array([known[w] for w in words[at : at + how.words]]))
                for i, (_, words) in enumerate(items) for at in passage_starts(len(words), how)]
         self.owner = np.array([i for i, _ in cut])
@@ -186,6 +203,16 @@ class _Search:
             able += (np.flatnonzero(reach.any(axis=1)) + low).tolist()
         return np.array(able, dtype=int)
 
+    def _near_answers(self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Every passage that has an item's answer in it or within the item's length around it, with the item."""
+        for length, (marks, ending) in self.answers.items():
+            runs = _run_marks(ids, length)
+            for at in np.flatnonzero(marks[np.searchsorted(marks[:-1], runs)] == runs).tolist():
+                for i in ending[int(runs[at])]:
+                    reach = len(self.items[i][1])
+                    first, last = np.searchsorted(ends, at + length - reach), np.searchsorted(starts, at + reach, "right")
+                    yield from ((p, i) for p in range(first, last))
+
     def leaks(self, text: str | None) -> dict[int, float]:
         """Share of each leaked item's words found in order, by item id."""
         how, words = self.how, words_of(text)
@@ -197,13 +224,13 @@ class _Search:
         whole = np.sqrt(power[ends] - power[starts])
         found: dict[int, float] = {}
         least, last, there = min(how.copied, how.paraphrased), -1, frozenset()
-        pairs = []
+        pairs = set(self._near_answers(ids, starts, ends))
         for p in self._within_reach(ids, starts, ends, np.maximum(whole, 1e-9)).tolist():
             mine = ids[starts[p] : ends[p]]
             mine = mine[mine >= 0]
             near = self.weights[mine] @ self.basis[mine] @ self.latent >= how.cosine * np.minimum(whole[p], self.kept)
-            pairs += [(p, i) for i in sorted(set(self.owner[near].tolist()))]
-        for p, i in pairs:
+            pairs.update((p, i) for i in self.owner[near].tolist())
+        for p, i in sorted(pairs):
             (key, item), a, b = self.items[i], int(starts[p]), int(ends[p])
             if p != last:
                 last, there = p, frozenset(words[max(0, a - self.widest) : b + self.widest])
