@@ -147,7 +147,7 @@ def _run_marks(ids: np.ndarray, length: int) -> np.ndarray:
 class _Search:
     """One block of items, their latent passages, and the search of a text for them."""
 
-    def __init__(self, items: list[tuple[int, list[bytes]]], known: dict[bytes, int], weights: np.ndarray, other: float, basis: np.ndarray, how: Retrieval):
+    def __init__(self, items: list[tuple[int | None, list[bytes]]], known: dict[bytes, int], weights: np.ndarray, other: float, basis: np.ndarray, how: Retrieval):
         self.items, self.known, self.how, self.basis = items, known, how, basis
         self.weights = np.append(weights, other).astype(np.float32)
         self.distinct = [frozenset(words) for _, words in items]
@@ -213,7 +213,7 @@ class _Search:
                     first, last = np.searchsorted(ends, at + length - reach), np.searchsorted(starts, at + reach, "right")
                     yield from ((p, i) for p in range(first, last))
 
-    def leaks(self, text: str | None) -> dict[int, float]:
+    def leaks(self, text: str | None) -> dict[int | None, float]:
         """Share of each leaked item's words found in order, by item id."""
         how, words = self.how, words_of(text)
         ids = np.fromiter(map(self.known.get, words, repeat(-1)), dtype=np.int64, count=len(words))
@@ -222,7 +222,7 @@ class _Search:
         ends = np.minimum(starts + how.words, len(words))
         power = np.concatenate(([0.0], np.cumsum(weights.astype(np.float64) ** 2)))
         whole = np.sqrt(power[ends] - power[starts])
-        found: dict[int, float] = {}
+        found: dict[int | None, float] = {}
         least, last, there = min(how.copied, how.paraphrased), -1, frozenset()
         pairs = set(self._near_answers(ids, starts, ends))
         for p in self._within_reach(ids, starts, ends, np.maximum(whole, 1e-9)).tolist():
@@ -251,15 +251,16 @@ def find_leaks(
     """``(id, item, overlap)`` for every document and benchmark item found in it.
 
     Items without words, and null or empty documents, match nothing.  Rows that
-    share a document id report together, each item once with its best overlap.
+    share a document id report together, each item once with its best overlap;
+    items without an id are searched too and report as one item, null.
     """
     spark = docs.sparkSession
     schema = "id long, item long, overlap double"
-    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("item is not null and text is not null").distinct()
+    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("text is not null").distinct()
     blocks = -(-items.count() // how.items_per_block)
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).orderBy("item", "text").collect()
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
         texts = [(r.item, w) for r in rows if (w := words_of(r.text))]
         if not texts:
             continue
@@ -277,7 +278,7 @@ def find_leaks(
             for batch in batches:
                 hits = [(key, item, share) for key, text in zip(batch["id"], batch["text"], strict=True)
                         for item, share in shared.value.leaks(text).items()]
-                yield pd.DataFrame(hits, columns=["id", "item", "overlap"]).astype({"id": "Int64"})
+                yield pd.DataFrame(hits, columns=["id", "item", "overlap"]).astype({"id": "Int64", "item": "Int64"})
 
         texts_only = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
         found = found.unionByName(texts_only.mapInPandas(search, schema))
