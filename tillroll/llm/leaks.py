@@ -20,6 +20,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -244,21 +245,11 @@ class _Search:
         return found
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, how: Retrieval = Retrieval(),
-    id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-) -> DataFrame:
-    """``(id, item, overlap)`` for every document and benchmark item found in it.
-
-    Items without words, and null or empty documents, match nothing.  Rows that
-    share a document id report together, each item once with its best overlap;
-    items without an id are searched too and report as one item, null.
-    """
+def _searches(docs: DataFrame, benchmark: DataFrame, how: Retrieval, text_col: str, item_col: str, item_text_col: str) -> Iterator[Broadcast[_Search]]:
+    """The search for each block of items."""
     spark = docs.sparkSession
-    schema = "id long, item long, overlap double"
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("text is not null").distinct()
     blocks = -(-items.count() // how.items_per_block)
-    found = spark.createDataFrame([], schema)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
         texts = [(r.item, w) for r in rows if (w := words_of(r.text))]
@@ -272,7 +263,22 @@ def find_leaks(
         cut = [np.array([known[w] for w in words[at : at + how.words]]) for _, words in texts for at in passage_starts(len(words), how)]
         passages = spark.createDataFrame([(c.tolist(), weights[c].tolist()) for c in cut], "features array<int>, weights array<float>")
         basis = latent_space(passages, len(vocabulary), len(cut), how)
-        shared = spark.sparkContext.broadcast(_Search(texts, known, weights, rare, basis, how))
+        yield spark.sparkContext.broadcast(_Search(texts, known, weights, rare, basis, how))
+
+
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, how: Retrieval = Retrieval(),
+    id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
+) -> DataFrame:
+    """``(id, item, overlap)`` for every document and benchmark item found in it.
+
+    Items without words, and null or empty documents, match nothing.  Rows that
+    share a document id report together, each item once with its best overlap;
+    items without an id are searched too and report as one item, null.
+    """
+    schema = "id long, item long, overlap double"
+    found = docs.sparkSession.createDataFrame([], schema)
+    for shared in _searches(docs, benchmark, how, text_col, item_col, item_text_col):
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -285,8 +291,26 @@ def find_leaks(
     return found.groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(F.max("overlap").alias("overlap"))
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame, how: Retrieval = Retrieval(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows, with all their columns, that hold no benchmark item."""
-    leaked = stored(find_leaks(docs, benchmark, how, id_col, text_col).select(F.col(id_col).alias("_leaked")).distinct())
+def _holds_item(shared: Broadcast[_Search]):
+    """Column function from texts to whether they hold an item of the search."""
+
+    @F.pandas_udf("boolean")
+    def holds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([bool(shared.value.leaks(t)) for t in texts], dtype=bool)
+
+    return holds
+
+
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, how: Retrieval = Retrieval(), text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, that hold no benchmark item.
+
+    Only its text decides on a row, so ids may be null or repeated.
+    """
+    digest = F.unhex(F.sha2(F.col(text_col).cast("binary"), 256))
+    leaked = docs.sparkSession.createDataFrame([], "_leaked binary")
+    for shared in _searches(docs, benchmark, how, text_col, "item_id", "text"):
+        leaked = leaked.unionByName(docs.where(_holds_item(shared)(F.col(text_col))).select(digest.alias("_leaked")))
+    leaked = stored(leaked.distinct())
     side = F.broadcast(leaked) if leaked.count() <= 1_000_000 else leaked
-    return docs.join(side, docs[id_col].eqNullSafe(side["_leaked"]), "left_anti")
+    return docs.join(side, digest == side["_leaked"], "left_anti")
