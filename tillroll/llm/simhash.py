@@ -131,7 +131,19 @@ def duplicate_groups(docs: DataFrame, words: int = 3, distance: int = 2, id_col:
 def drop_near_duplicates(
     docs: DataFrame, words: int = 3, distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns."""
-    keep = near_duplicates(docs, words, distance, id_col=id_col, text_col=text_col)
-    keep = keep.where("id <=> component").select(F.col("id").alias("_kept")).distinct()
-    return docs.join(keep, docs[id_col].eqNullSafe(keep["_kept"]), "left_semi")
+    """One row of each group, with all its columns: the one with the smallest id.
+
+    Rows without an id come last; among rows that share an id a digest of the
+    text decides, and of rows equal in both any one stays.
+    """
+    digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256))
+    place = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), digest.alias("digest"))
+    rows = docs.withColumn("_row", place)
+    found = near_duplicates(rows, words, distance, id_col="_row", text_col=text_col).where("id = component")
+    keep = stored(found.groupBy(F.col("id").alias("_row")).agg(F.count("*").alias("n")))
+    kept = rows.join(keep.where("n = 1"), "_row", "left_semi")
+    repeated = keep.where("n > 1")
+    if copies := repeated.count():
+        side = F.broadcast(repeated) if copies <= 1_000_000 else repeated
+        kept = kept.unionByName(rows.join(side, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.drop("_row")
