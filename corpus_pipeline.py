@@ -10,6 +10,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, language, leaks, secrets, simhash
 from tillroll.sources.tables import table_path
@@ -37,8 +38,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers."""
-    return bpe.encode_documents(docs, bpe.tokenizer_file())
+    """Token ids of every document, as little-endian unsigned 32-bit integers, and a digest of the text decoded from them."""
+    encoded = bpe.encode_documents(docs, bpe.tokenizer_file(), decode=True)
+    return encoded.select("doc_id", "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 STAGES = [
