@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import bpe, identifiers, language, leaks, secrets, simhash, slots, url_rules, warc
+from tillroll.llm import bpe, identifiers, language, leaks, lexical_search, secrets, simhash, slots, url_rules, warc
 from tillroll.sources.tables import table_path
 
 #: Verdict, host and path of the rules for crawled pages.
@@ -63,3 +63,9 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every crawled page as read back from web archives written for it."""
     return warc.archive_round_trip(_table(spark, folder, "pages"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    index = lexical_search.build_index(_table(spark, folder, "documents"))
+    return lexical_search.search(index, _table(spark, folder, "benchmark"), k=50)
