@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import bpe, identifiers, language, leaks, lexical_search, secrets, simhash, slots, url_rules, warc
+from tillroll.llm import bpe, identifiers, language, leaks, lexical_search, secrets, simhash, slots, url_rules, vector_copies, warc
 from tillroll.sources.tables import table_path
 
 #: Verdict, host and path of the rules for crawled pages.
@@ -69,3 +69,8 @@ def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match the words of each benchmark item best."""
     index = lexical_search.build_index(_table(spark, folder, "documents"))
     return lexical_search.search(index, _table(spark, folder, "benchmark"), k=50)
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of near copies and near-duplicate group of every embedding."""
+    return vector_copies.near_copies(_table(spark, folder, "embeddings"))
