@@ -99,7 +99,7 @@ def test_fit_matches_exact_minimiser(inputs):
     assert got["intercept"] == pytest.approx(theta[0], rel=1e-3, abs=1e-4)
     for i, f in enumerate(Md.FEATURES):
         assert got[f] == pytest.approx(theta[i + 1], rel=1e-3, abs=1e-4)
-    assert 1 <= fitted.model.summary.totalIterations <= Md.MAX_ITER
+    assert 1 <= fitted.iterations <= 30
 
 
 def test_label_source_is_not_a_feature(inputs):

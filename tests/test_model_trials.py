@@ -86,6 +86,18 @@ def test_named_tables_and_rerun(spark, tiny):
         Star.named(spark, "named_test")
 
 
+def test_a_failed_save_keeps_the_earlier_table(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS saves LOCATION '{tmp_path}/saves'")
+    rows = spark.range(5).withColumn("day", F.expr("date'2024-01-01' + cast(id % 2 as int)"))
+    overwrite_named_table(rows, "saves.t", str(tmp_path / "1"), "day")
+    broken = rows.withColumn("id", F.when(F.col("id") == 3, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="stopped"):
+        overwrite_named_table(broken, "saves.t", str(tmp_path / "2"), "day")
+    assert sorted(map(tuple, spark.table("saves.t").collect())) == sorted(map(tuple, rows.collect()))
+    new = overwrite_named_table(rows.select("day", (F.col("id") + 1).alias("n")), "saves.t", str(tmp_path / "3"), "day")
+    assert new.columns == ["day", "n"] and sorted(r.n for r in new.collect()) == [1, 2, 3, 4, 5]
+
+
 def test_self_join_reports_split_partitions(spark, sf001):
     fact = Star.load(spark, sf001).fact.repartition(16)
     keys = {k: spark.conf.get(k, None) for k in Sk.skew_join_settings.KEYS}

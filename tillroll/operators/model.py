@@ -3,7 +3,7 @@ training-set standardisation, ridge logistic regression and its report.
 
 Only aggregates (class counts, feature means and deviations) and the fitted
 coefficients reach the driver.  Ranks and splits use the distributed exact
-row numbers of ``ranking``; the fit uses ``pyspark.ml``.
+row numbers of ``ranking``; the fit takes the Newton steps of ``logistic``.
 """
 
 from __future__ import annotations
@@ -12,14 +12,12 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money as M
 from tillroll.functions.hashing import uniform
+from tillroll.operators import logistic
 from tillroll.operators.evaluate import average_precision, roc_auc
 from tillroll.operators.ranking import with_row_number
 from tillroll.sources.workspace import pinned
@@ -45,8 +43,6 @@ FEATURES = [
 ]
 LABEL_SOURCE = "days_since_last_purchase"
 MAX_ITER = 1000
-#: Training rows per task during the fit.
-ROWS_PER_FIT_TASK = 500_000
 
 
 class SingleClassError(ValueError):
@@ -197,55 +193,35 @@ def standardize_features(inputs: DataFrame, split: DataFrame, columns: list[str]
 class ChurnModel:
     """A fitted model together with its feature list and scaling."""
 
-    model: LogisticRegressionModel
+    model: logistic.Logistic
     scaling: Scaling
     train_rows: int
-    iterations: int
+
+    @property
+    def iterations(self) -> int:
+        return self.model.iterations
 
     @property
     def features(self) -> tuple[str, ...]:
         return self.scaling.columns
 
 
-def fit_logistic(scaled: DataFrame, columns: list[str], label: str = "churn_label", c: float = 1.0, max_iter: int = MAX_ITER, tol: float = 1e-12) -> tuple[LogisticRegressionModel, int]:
-    """Ridge logistic regression of the summed log-loss plus |w|^2 / (2C).
-
-    Spark averages the loss over rows, so the same minimiser is reached with
-    ``regParam = 1 / (C * n)``; the intercept is not penalised.
-    """
-    n = scaled.count()
-    assembled = VectorAssembler(inputCols=list(columns), outputCol="_features").transform(scaled)
-    # Each optimiser iteration is one aggregate over all partitions; tasks of
-    # about ROWS_PER_FIT_TASK rows keep per-iteration overhead proportional to
-    # the data instead of to the shuffle partition count.
-    assembled = assembled.coalesce(max(1, math.ceil(n / ROWS_PER_FIT_TASK)))
-    lr = LogisticRegression(
-        featuresCol="_features",
-        labelCol=label,
-        maxIter=max_iter,
-        regParam=1.0 / (c * n),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        tol=tol,
-        family="binomial",
-    )
-    return lr.fit(assembled.select("_features", F.col(label).cast("double").alias(label))), n
+def fit_scaled(rows: DataFrame, scaling: Scaling, c: float = 1.0, max_iter: int = MAX_ITER) -> ChurnModel:
+    """Fit the churn classifier on ``rows``, scaled by the given statistics."""
+    model, n = logistic.fit(apply_scaling(rows, scaling), list(scaling.columns), "churn_label", c, max_iter)
+    return ChurnModel(model, scaling, n)
 
 
 def train_churn_model(train_inputs: DataFrame, labels: DataFrame, columns: list[str] = FEATURES, c: float = 1.0, max_iter: int = MAX_ITER) -> ChurnModel:
     """Standardise over the given rows and fit the churn classifier on them."""
     rows = train_inputs.join(labels.select("customer_id", "churn_label"), "customer_id")
     require_two_classes(class_counts(rows))
-    scaling = fit_scaling(rows, columns)
-    model, n = fit_logistic(apply_scaling(rows, scaling), columns, c=c, max_iter=max_iter)
-    return ChurnModel(model, scaling, n, int(model.summary.totalIterations))
+    return fit_scaled(rows, fit_scaling(rows, columns), c, max_iter)
 
 
 def coefficients(fitted: ChurnModel) -> list[tuple[str, float]]:
     """(feature, coefficient) pairs on the standardised scale, then the intercept."""
-    coef = [float(v) for v in fitted.model.coefficients.toArray()]
-    return list(zip(fitted.features, coef)) + [("intercept", float(fitted.model.intercept))]
+    return [*zip(fitted.features, fitted.model.coefficients, strict=True), ("intercept", fitted.model.intercept)]
 
 
 def coefficient_frame(spark, fitted: ChurnModel) -> DataFrame:
@@ -264,12 +240,8 @@ def feature_coefficients(spark, fitted: ChurnModel) -> DataFrame:
 def score(fitted: ChurnModel, inputs: DataFrame) -> DataFrame:
     """Add ``churn_probability`` and ``predicted_label`` to scaled-or-raw input rows."""
     scaled = apply_scaling(inputs, fitted.scaling)
-    assembled = VectorAssembler(inputCols=list(fitted.features), outputCol="_features").transform(scaled)
-    out = fitted.model.transform(assembled)
-    prob = vector_to_array(F.col("probability")).getItem(1)
-    return out.withColumn("churn_probability", prob).withColumn(
-        "predicted_label", (F.col("churn_probability") > 0.5).cast("int")
-    ).drop("_features", "rawPrediction", "probability", "prediction")
+    scored = scaled.withColumn("churn_probability", fitted.model.probability(fitted.features))
+    return scored.withColumn("predicted_label", (F.col("churn_probability") > 0.5).cast("int"))
 
 
 def score_customers(fitted: ChurnModel, inputs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -312,9 +284,7 @@ def fit_on_train(
     train: DataFrame, columns: list[str] = FEATURES, fit_share: float = 1.0, seed: int = 42, max_iter: int = MAX_ITER
 ) -> ChurnModel:
     """Fit on a share of the training rows, scaled by the statistics of all of them."""
-    scaling = fit_scaling(train, columns)
-    model, n = fit_logistic(apply_scaling(fitting_sample(train, fit_share, seed), scaling), columns, max_iter=max_iter)
-    return ChurnModel(model, scaling, n, int(model.summary.totalIterations))
+    return fit_scaled(fitting_sample(train, fit_share, seed), fit_scaling(train, columns), max_iter=max_iter)
 
 
 def quality(scored: DataFrame) -> DataFrame:

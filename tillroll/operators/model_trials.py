@@ -46,8 +46,6 @@ FEATURE_SETS = (
 TEST_SNAPSHOTS = tuple(dt.date(2024, month + 1, 1) - dt.timedelta(days=1) for month in range(3, 11))
 #: Customers without a purchase in so many days after a snapshot have left.
 HORIZON_DAYS = 60
-#: Convergence bound of the backtest's fits, whose figures are read to about a percent.
-TOLERANCE = 1e-8
 
 
 def _union(rows: list[DataFrame]) -> DataFrame:
@@ -128,9 +126,7 @@ def churn_backtest(
             figures = _null_quality(fact.sparkSession)
         else:
             train = rows.where(F.col("snapshot_date") == F.lit(before))
-            scaling = Md.fit_scaling(train, columns)
-            model, n = Md.fit_logistic(Md.apply_scaling(train, scaling), columns, tol=TOLERANCE)
-            fitted = Md.ChurnModel(model, scaling, n, int(model.summary.totalIterations))
+            fitted = Md.fit_scaled(train, Md.fit_scaling(train, columns))
             figures = Md.quality(Md.score(fitted, rows.where(F.col("snapshot_date") == F.lit(day))))
         total = sum(seen.values())
         out.append(figures.select(

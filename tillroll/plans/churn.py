@@ -10,16 +10,17 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from dataclasses import asdict
 from functools import cache
 from importlib import resources
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import enrich as En
 from tillroll.operators import features as Ft
 from tillroll.operators import model as Md
+from tillroll.operators.logistic import Logistic
 from tillroll.sources.sinks import overwrite_table, read_back
 from tillroll.sources.tables import Star
 from tillroll.sources.workspace import pinned
@@ -34,14 +35,13 @@ def model_input_from_star(star: Star) -> DataFrame:
 def save_model(fitted: Md.ChurnModel, out_dir: str) -> str:
     """Store the fitted model with its feature list and scaling statistics."""
     path = os.path.join(out_dir, "churn_model")
-    fitted.model.write().overwrite().save(os.path.join(path, "model"))
     spark = SparkSession.getActiveSession()
     meta = {
         "features": list(fitted.scaling.columns),
         "means": list(fitted.scaling.means),
         "scales": list(fitted.scaling.scales),
         "train_rows": fitted.train_rows,
-        "iterations": fitted.iterations,
+        "model": asdict(fitted.model),
     }
     spark.createDataFrame([(json.dumps(meta),)], "scaling string").coalesce(1).write.mode("overwrite").text(
         os.path.join(path, "scaling")
@@ -55,11 +55,11 @@ def load_model(spark: SparkSession, out_dir: str) -> Md.ChurnModel | None:
     if not _exists(spark, os.path.join(path, "scaling", "_SUCCESS")):
         return None
     meta = json.loads(spark.read.text(os.path.join(path, "scaling")).first()[0])
-    if not {"features", "means", "scales", "train_rows", "iterations"} <= set(meta):
+    if not {"features", "means", "scales", "train_rows", "model"} <= set(meta):
         return None
-    model = LogisticRegressionModel.load(os.path.join(path, "model"))
+    model = Logistic(**meta["model"] | {"coefficients": tuple(meta["model"]["coefficients"])})
     scaling = Md.Scaling(tuple(meta["features"]), tuple(meta["means"]), tuple(meta["scales"]))
-    return Md.ChurnModel(model, scaling, int(meta["train_rows"]), int(meta["iterations"]))
+    return Md.ChurnModel(model, scaling, int(meta["train_rows"]))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

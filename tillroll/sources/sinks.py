@@ -50,12 +50,21 @@ def overwrite_named_table(
 ) -> DataFrame:
     """Make the catalogue table ``name`` hold ``df``, rows and schema, and read it by name.
 
-    The files go to ``path``, which should be new for every run: frames that
-    still read the table's earlier files stay valid, and files left by a
-    stopped run are never in the way.  Columns keep their order.
+    The files go to ``path``, which should be new for every run.  The name keeps
+    pointing to the earlier files until the new ones are complete, so a failed
+    or stopped save leaves the earlier table as it was.  The files of earlier saves
+    stay, and frames that read them remain valid.  Columns keep their order.
     """
-    _writer(df, partition_by, files_per_partition, fmt).option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name).select(*df.columns)
+    spark = df.sparkSession
+    overwrite_table(df, path, partition_by, files_per_partition, fmt)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    parts = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} {parts} LOCATION '{location}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name).select(*df.columns)
 
 
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
