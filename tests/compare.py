@@ -12,7 +12,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["dim_store", "dim_product", "dim_promotion", "dim_customer", "fact_sales", "fact_order_line"]
+TABLES = ["dim_store", "dim_product", "dim_promotion", "dim_customer", "fact_sales", "fact_order_line", "events"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -8,6 +8,10 @@ pairs are formed row by row, with partial counts before the second shuffle.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from tillroll.operators.lines import priced_lines
 
 #: Fewest common orders that link two products.
 MIN_TOGETHER = 3
+#: Fewest common orders, and least share of all orders, of a frequent set of products.
+SET_ORDERS, SET_SHARE = 5, "0.0005"
 #: Least lift of a link that recommendations follow.
 MIN_LIFT = 2.0
 #: Products recommended to a customer at most.
@@ -84,6 +90,23 @@ def products_bought_together(order_lines: DataFrame, min_together: int = MIN_TOG
     )
 
 
+def frequent_baskets(order_lines: DataFrame, min_orders: int = SET_ORDERS, min_share: str = SET_SHARE, least_size: int = 3) -> DataFrame:
+    """All sets of ``least_size`` or more products that enough orders contain together.
+
+    Frequent pattern growth first counts products, then grows sets from the
+    orders that hold them, so sets of rare products are never formed.
+    """
+    baskets = basket_products(order_lines)
+    n = baskets.count()
+    needed = max(min_orders, math.ceil(Fraction(min_share) * n))
+    # Half an order less keeps rounding from asking for one order too many.
+    model = FPGrowth(itemsCol="products", minSupport=min(1.0, (needed - 0.5) / max(n, 1))).fit(baskets)
+    sets = model.freqItemsets.where((F.size("items") >= least_size) & (F.col("freq") >= needed))
+    return sets.select(
+        F.sort_array("items").alias("products"), F.size("items").alias("size"), F.col("freq").alias("orders_together"),
+        (F.col("freq") / F.lit(n)).alias("support"))
+
+
 def recommend_products(order_lines: DataFrame, links: DataFrame, min_lift: float = MIN_LIFT, top: int = RECOMMENDED) -> DataFrame:
     """Up to ``top`` products per customer that go with their purchases and are new to them.
 

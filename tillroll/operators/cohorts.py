@@ -48,6 +48,27 @@ def cohort_retention(fact: DataFrame, promotion: DataFrame) -> DataFrame:
     ).orderBy("cohort_month", "months_since")
 
 
+def time_to_next_purchase(fact: DataFrame) -> DataFrame:
+    """Share of customers not yet back after each number of days, open waits included.
+
+    Each purchase day starts a wait that ends on the customer's next one.  A wait
+    still open counts only for the days that it was observed (Kaplan-Meier).
+    """
+    days = fact.where("customer_id is not null").select("customer_id", "transaction_date").distinct()
+    last = fact.agg(F.max("transaction_date").alias("last"))
+    following = F.lead("transaction_date").over(Window.partitionBy("customer_id").orderBy("transaction_date"))
+    waits = days.withColumn("next", following).crossJoin(F.broadcast(last))
+    waits = waits.select(F.datediff(F.coalesce("next", "last"), "transaction_date").alias("days"), F.col("next").isNotNull().alias("back"))
+    lengths = waits.where("days > 0").groupBy("days").agg(F.count("*").alias("n"), F.count_if("back").alias("returned"))
+    # One row per length is left from here on.
+    every = lengths.agg(F.max("days").alias("most")).where("most is not null").select(F.explode(F.sequence(F.lit(1), "most")).alias("days"))
+    filled = every.join(lengths, "days", "left").fillna(0, ["n", "returned"])
+    up, down = (Window.partitionBy(F.lit(0)).orderBy(o) for o in (F.asc("days"), F.desc("days")))
+    counted = filled.withColumn("waiting", F.sum("n").over(down))
+    stay = F.product(1 - F.col("returned") / F.col("waiting")).over(up.rowsBetween(Window.unboundedPreceding, 0))
+    return counted.select("days", "waiting", "returned", stay.alias("share_not_back")).orderBy("days")
+
+
 def score_floors(customers: DataFrame, measures: list[str], scores: int = SCORES) -> dict[str, list[float]]:
     """Least value that earns each score above 1, per measure (higher values are better).
 

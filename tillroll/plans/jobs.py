@@ -15,8 +15,10 @@ from pyspark.sql import types as T
 
 from tillroll.operators import baskets as Bk
 from tillroll.operators import cohorts as Co
+from tillroll.operators import customer_value as Cv
 from tillroll.operators import enrich as En
 from tillroll.operators import evaluate as Ev
+from tillroll.operators import events as Evt
 from tillroll.operators import features as Ft
 from tillroll.operators import forecast as Fc
 from tillroll.operators import generate as G
@@ -24,11 +26,15 @@ from tillroll.operators import lines as L
 from tillroll.operators import metrics as Mt
 from tillroll.operators import model as Md
 from tillroll.operators import model_trials as Tr
+from tillroll.operators import prices as Pr
 from tillroll.operators import quality as Q
+from tillroll.operators import returns as Rt
+from tillroll.operators import segments as Sg
 from tillroll.operators import skew as Sk
 from tillroll.sources.sinks import overwrite_table, read_back
 from tillroll.plans import churn as Ch
 from tillroll.plans import named as Nm
+from tillroll.plans import privacy as Pv
 from tillroll.plans import star as Sr
 from tillroll.plans import storage as St
 from tillroll.sources.tables import Star, read_table, table_path
@@ -550,3 +556,49 @@ def churn_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
 def churn_backtest(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     return Tr.churn_backtest(s.fact, s.store, s.product, s.promotion)
+
+
+# --- prices, returns and customer care ------------------------------------------------
+
+def price_since_last_sale(spark: SparkSession, folder: str) -> DataFrame:
+    return Pr.price_since_last_sale(_order_lines(spark, folder), _fact(spark, folder))
+
+
+def price_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return Pr.price_percentiles(_fact(spark, folder), _star(spark, folder).product)
+
+
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return Rt.match_returns(_fact(spark, folder), _order_lines(spark, folder))
+
+
+def frequent_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    return Bk.frequent_baskets(_order_lines(spark, folder))
+
+
+def time_to_next_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return Co.time_to_next_purchase(_fact(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return Sg.customer_segments(_fact(spark, folder), _star(spark, folder).product)
+
+
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return Cv.customer_value_forecast(_fact(spark, folder), _star(spark, folder).promotion)
+
+
+def forget_inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Both line tables and the customers, stored anew without inactive customers' ids."""
+    out_dir = run_dir(spark, "forget_inactive_customers")
+    return Pv.forget_inactive_customers(_fact(spark, folder), _order_lines(spark, folder), _star(spark, folder).customer, out_dir)
+
+
+# --- user events ------------------------------------------------------------------------
+
+def event_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return Evt.event_sessions(spark.read.parquet(table_path(folder, "events")))
+
+
+def event_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return Evt.event_funnel(spark.read.parquet(table_path(folder, "events")))
