@@ -175,7 +175,8 @@ def encode_documents(docs: DataFrame, settings: str, decode: bool = False, id_co
     """``(id, ids)`` per row, and ``decoded`` text if asked for.
 
     ``ids`` is binary: little-endian unsigned 32-bit integers.  Null and empty
-    texts have no ids.  Texts stay in their tasks, so nothing is shuffled.
+    texts have no ids.  Null and repeated document ids are kept as they are.
+    Texts stay in their tasks, so nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(settings)
 
@@ -185,13 +186,15 @@ def encode_documents(docs: DataFrame, settings: str, decode: bool = False, id_co
             for at in range(0, len(batch), 1000):
                 some = batch.iloc[at : at + 1000]
                 ids = [tokenizer.encode(t) if isinstance(t, str) else b"" for t in some["text"]]
-                out = {"id": some["id"].astype("Int64"), "ids": ids}
+                out = {"id": some["id"], "ids": ids}
                 if decode:
                     out["decoded"] = [tokenizer.decode(i) for i in ids]
                 yield pd.DataFrame(out)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(run, "id long, ids binary" + ", decoded string" * decode).withColumnRenamed("id", id_col)
+    # As text, since pandas turns whole numbers beside a null into floating-point ones.
+    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
+    encoded = rows.mapInPandas(run, "id string, ids binary" + ", decoded string" * decode)
+    return encoded.withColumn("id", F.col("id").cast("long")).withColumnRenamed("id", id_col)
 
 
 def encoding_digests(docs: DataFrame, settings: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

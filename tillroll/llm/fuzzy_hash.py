@@ -5,6 +5,9 @@ the block size, a piece ends, and each piece adds one letter to the signature.
 An edit so changes only the letters of the pieces it touches.  Fingerprints hold
 the signatures at a block size that suits the text's length and at twice that
 size; two fingerprints are compared by edit distance where they share a size.
+Texts that repeat themselves have few or very many pieces at those sizes, so every
+text also has a signature at one small size.  Where pieces are too many, equal
+numbers of neighbours are merged, so the letters always cover the whole text.
 """
 
 from __future__ import annotations
@@ -18,8 +21,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 7
-#: Letters a signature aims at, and the most it has; the last piece then takes the rest of the text.
+#: Letters a signature aims at, and the most it has.
 LETTERS, MOST = 64, 128
+#: A small block size at which every text has a signature.
+SMALL = 4
+#: Shorter signatures only count where two texts have no longer ones in common.
+FEWEST = LETTERS // 8
 #: Letters in a row that two long signatures must share to be alike at all.
 SHARED_RUN = 4
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
@@ -36,13 +43,25 @@ def _rolling(data: bytes) -> np.ndarray:
     return (rolled ^ (rolled >> np.uint32(15))) * np.uint32(0x85EBCA6B) >> np.uint32(7)
 
 
-def _signature(data: bytes, ends: np.ndarray) -> str:
-    cuts = [0, *ends[: MOST - 1].tolist(), len(data)]
-    return "".join(ALPHABET[crc32(data[a:b]) & 63] for a, b in zip(cuts, cuts[1:]) if b > a)
+def _signatures(data: bytes, ends: np.ndarray, size: int) -> dict[str, str]:
+    """The letters of the pieces, under the block size; if there are too many, those of merged pieces.
+
+    ``8x32`` stands for size 8 with 32 pieces merged.  Twice that number is merged
+    as well, so that a text can be compared with one half or twice as long.
+    """
+    merged = 1
+    while len(ends) >= MOST * merged:
+        merged *= 2
+    found = {}
+    for step in (1,) if merged == 1 else (merged, 2 * merged):
+        cuts = [0, *ends[step - 1 :: step].tolist(), len(data)]
+        letters = "".join(ALPHABET[crc32(data[a:b]) & 63] for a, b in zip(cuts, cuts[1:]) if b > a)
+        found[str(size) if step == 1 else f"{size}x{step}"] = letters
+    return found
 
 
 def fingerprint(text: str | None) -> str:
-    """``size:signature:signature at twice the size``; null and empty texts give ``1::``."""
+    """Block sizes, each followed by its signature, joined by colons; null and empty texts give ``1::``."""
     data = (text or "").encode("utf-8", "surrogatepass")
     if not data:
         return "1::"
@@ -50,13 +69,12 @@ def fingerprint(text: str | None) -> str:
     while size * LETTERS < len(data):
         size *= 2
     rolled = _rolling(data)
-    while True:
-        ends = np.flatnonzero((rolled & np.uint32(size - 1)) == 0) + 1
-        if len(ends) >= LETTERS // 4 or size == 1:
-            break
-        size //= 2
-    double = ends[(rolled[ends - 1] & np.uint32(2 * size - 1)) == 0]
-    return f"{size}:{_signature(data, ends)}:{_signature(data, double)}"
+
+    def ends(size: int) -> np.ndarray:
+        return np.flatnonzero((rolled & np.uint32(size - 1)) == 0) + 1
+
+    sizes = dict.fromkeys((size, 2 * size, SMALL))
+    return ":".join(f"{k}:{v}" for s in sizes for k, v in _signatures(data, ends(s), s).items())
 
 
 def _alike(a: str, b: str) -> float:
@@ -81,10 +99,10 @@ def likeness(a: str, b: str) -> float:
     """0 to 1; 0 when no block size is common to both fingerprints."""
     if a == b:
         return 1.0
-    (size_a, *sig_a), (size_b, *sig_b) = a.split(":"), b.split(":")
-    ours = {int(size_a): sig_a[0], 2 * int(size_a): sig_a[1]}
-    theirs = {int(size_b): sig_b[0], 2 * int(size_b): sig_b[1]}
-    return max((_alike(ours[s], theirs[s]) for s in ours.keys() & theirs.keys()), default=0.0)
+    ours, theirs = (dict(zip(parts[::2], parts[1::2])) for parts in (a.split(":"), b.split(":")))
+    shared = ours.keys() & theirs.keys()
+    telling = [s for s in shared if min(len(ours[s]), len(theirs[s])) >= FEWEST]
+    return max((_alike(ours[s], theirs[s]) for s in telling or shared), default=0.0)
 
 
 def fingerprint_of(text: Column) -> Column:

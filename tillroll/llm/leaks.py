@@ -284,10 +284,12 @@ def find_leaks(
             for batch in batches:
                 hits = [(key, item, share) for key, text in zip(batch["id"], batch["text"], strict=True)
                         for item, share in shared.value.leaks(text).items()]
-                yield pd.DataFrame(hits, columns=["id", "item", "overlap"]).astype({"id": "Int64", "item": "Int64"})
+                yield pd.DataFrame(hits, columns=["id", "item", "overlap"], dtype=object).astype({"item": "Int64", "overlap": float})
 
-        texts_only = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        found = found.unionByName(texts_only.mapInPandas(search, schema))
+        # Ids as text, since pandas turns whole numbers beside a null into floating-point ones.
+        texts_only = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
+        hits = texts_only.mapInPandas(search, "id string, item long, overlap double")
+        found = found.unionByName(hits.withColumn("id", F.col("id").cast("long")))
     return found.groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(F.max("overlap").alias("overlap"))
 
 

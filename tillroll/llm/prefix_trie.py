@@ -213,12 +213,13 @@ def prefix_trie(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [c.split()[0] for c in _NODE.split(", ")]
+        numbers = {c.split()[0]: "Int64" for c in _NODE.split(", ") if c.endswith(" long")}
         rows, held, before, part = [], 0, None, None
 
         def frames(after: list[int] | None) -> Iterator[pd.DataFrame]:
             nodes = shard_nodes(rows, before, after)
             for at in range(0, len(nodes), 50_000):
-                yield pd.DataFrame(nodes[at : at + 50_000], columns=names).astype({"conv": "Int64", "parent": "Int64"})
+                yield pd.DataFrame(nodes[at : at + 50_000], columns=names, dtype=object).astype(numbers)
 
         for batch in batches:
             for part_, turns_, words, conv, n, ends in batch.itertuples(index=False, name=None):

@@ -138,12 +138,15 @@ def drop_near_duplicates(
     """
     digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256))
     place = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), digest.alias("digest"))
-    rows = docs.withColumn("_row", place)
-    found = near_duplicates(rows, words, distance, id_col="_row", text_col=text_col).where("id = component")
-    keep = stored(found.groupBy(F.col("id").alias("_row")).agg(F.count("*").alias("n")))
-    kept = rows.join(keep.where("n = 1"), "_row", "left_semi")
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    rows = docs.withColumn(row, place)
+    found = near_duplicates(rows, words, distance, id_col=row, text_col=text_col).where("id = component")
+    keep = stored(found.groupBy(F.col("id").alias(row)).agg(F.count("*").alias("n")))
+    kept = rows.join(keep.where("n = 1"), row, "left_semi")
     repeated = keep.where("n > 1")
     if copies := repeated.count():
         side = F.broadcast(repeated) if copies <= 1_000_000 else repeated
-        kept = kept.unionByName(rows.join(side, "_row", "left_semi").dropDuplicates(["_row"]))
-    return kept.drop("_row")
+        kept = kept.unionByName(rows.join(side, row, "left_semi").dropDuplicates([row]))
+    return kept.drop(row)

@@ -139,17 +139,18 @@ def _gather(rows: DataFrame, angle: float, buckets: int) -> DataFrame:
         ids = out["id"].to_numpy(np.int64)
         weight, radius, ball = rows["n"].to_numpy(np.int64), rows["radius"].to_numpy(np.float64), ids.copy()
         n, far, centres = weight.copy(), radius.copy(), [None] * len(rows)
-        least = rows["name"].astype("Int64").copy()
+        names = pd.Series([None if v is None else int(v) for v in rows["name"]], dtype="Int64")
+        least = names.copy()
         heads, middle = np.ones(len(rows), dtype=bool), x.copy()
         for members, centre, reach in _balls(x, weight, radius, angle, np.float64 if double else np.float32):
             head = members[0]
             heads[members[1:]] = False
             ball[members], n[head], far[head], centres[head] = ids[head], weight[members].sum(), reach, centre
-            least.iloc[head], middle[head] = rows["name"].iloc[members].min(), centre
+            least.iloc[head], middle[head] = names.iloc[members].min(), centre
         code, factor = _codes(middle)
         keys = list(_bucket_keys(middle.astype(np.float32), buckets))
         out = out.assign(
-            name=rows["name"].astype("Int64"), vector=[v * s for v, s in zip(rows["vector"], scale, strict=True)], ball=ball,
+            name=names, vector=[v * s for v, s in zip(rows["vector"], scale, strict=True)], ball=ball,
             n=n, radius=far, least=least, centre=centres, keys=keys, code=code, factor=factor)
         own = ["n", "radius", "least", "centre", "keys", "code", "factor"]
         out[own] = out[own].astype(object).where(pd.Series(heads, index=out.index), None)
@@ -173,7 +174,9 @@ def _gather(rows: DataFrame, angle: float, buckets: int) -> DataFrame:
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.size("vector"), F.col("place"), F.xxhash64("name", "id")]
-    return stored(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("place").mapInPandas(run, schema))
+    ranged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("place")
+    # Names as text, since pandas turns whole numbers beside a null into floating-point ones.
+    return stored(ranged.withColumn("name", F.col("name").cast("string")).mapInPandas(run, schema))
 
 
 def _near_pairs(balls: DataFrame, angle: float) -> DataFrame:

@@ -42,11 +42,11 @@ def _member(row, date: str) -> bytes:
     """One WARC record as a gzip member: an HTTP response, or a revisit with its headers only."""
     payload = bytes(row.payload)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    revisit = not pd.isna(row.first)
+    revisit = row.first is not None
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <urn:page:{'' if pd.isna(row.id) else int(row.id)}>",
+        f"WARC-Record-ID: <urn:page:{row.id or ''}>",
         f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha256:{row.digest}",
         "Content-Type: application/http; msgtype=response",
@@ -54,7 +54,7 @@ def _member(row, date: str) -> bytes:
     if row.uri is not None:
         head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", row.uri))
     if revisit:
-        head.append(f"WARC-Refers-To: <urn:page:{int(row.first)}>")
+        head.append(f"WARC-Refers-To: <urn:page:{row.first}>")
         head.append("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
     block = http if revisit else http + payload
     head.append(f"Content-Length: {len(block)}")
@@ -70,7 +70,8 @@ def write_archives(
 
     The payload is the HTML in UTF-8, empty for null.  Of equal payloads of at
     least ``REVISIT_BYTES`` the smallest id is stored whole and the others
-    revisit it.
+    revisit it.  Rows that repeat the smallest id are all stored whole.  Rows
+    without an id revisit it too, and are stored whole if no copy has an id.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     rows = pages.select(
@@ -80,7 +81,9 @@ def write_archives(
     copies = stored(copies.where("n > 1"))
     few = copies.count() <= BROADCAST_LIMIT_ROWS
     rows = rows.join(F.broadcast(copies.drop("n")), "digest", "left") if few else join_counted(rows, copies, ["digest"], "left")
-    rows = rows.withColumn("first", F.when(F.col("id") != F.col("first"), F.col("first")))
+    rows = rows.withColumn("first", F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first").cast("string")))
+    # As text, since pandas turns whole numbers beside a null into floating-point ones.
+    rows = rows.withColumn("id", F.col("id").cast("string"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, at = fs.FileSystem.from_uri(folder)
@@ -210,7 +213,7 @@ def read_archives(manifest: DataFrame, split_bytes: int = 32 << 20, with_payload
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")])
+    out = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")], dtype=object)
     return out.astype({"page_id": "Int64", "payload_bytes": "Int64", "refers_to": "Int64"})
 
 
