@@ -93,7 +93,7 @@ def shard(docs: DataFrame, shards: int = 16, slots: int = SLOTS, id_col: str = "
     and have the checksum of the empty text.  ``slot`` numbers the rows of a
     shard from 0 without gaps: each virtual slot is numbered by itself and
     starts where the shard's previous one ends.  Rows that share an id spread by
-    their text.
+    their text, and rows repeated very often over all slots.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -102,7 +102,14 @@ def shard(docs: DataFrame, shards: int = 16, slots: int = SLOTS, id_col: str = "
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
     )
-    rows = stored(rows.withColumn("virtual_slot", slot_of([F.col("id"), F.col("text_crc32")], slots)))
+    rows = stored(rows.withColumn("number", F.monotonically_increasing_id()))
+    # At most as many keys as slots are heavier than a slot should be.
+    counts = rows.groupBy("id", "text_crc32").agg(F.count("*").alias("n"))
+    heavy = counts.where(F.col("n") * slots > max(rows.count(), slots)).select(F.struct("id", "text_crc32").alias("key"), F.lit(True).alias("heavy"))
+    rows = rows.join(F.broadcast(heavy), F.struct("id", "text_crc32").eqNullSafe(F.col("key")), "left")
+    own = slot_of([F.col("id"), F.col("text_crc32")], slots)
+    spread = F.pmod(own + F.col("number"), F.lit(slots)).cast("int")
+    rows = rows.withColumn("virtual_slot", F.when(F.col("heavy"), spread).otherwise(own)).drop("number", "key", "heavy")
     totals = stored(rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")))
 
     plan = SlotMap(spark, os.path.join(job_dir(spark, "slot_map"), uuid.uuid4().hex), slots)
