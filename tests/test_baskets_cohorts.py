@@ -9,6 +9,7 @@ from tillroll.operators import baskets as Bk
 from tillroll.operators import cohorts as Co
 from tillroll.plans import jobs
 from tillroll.sources.schema import FACT_ORDER_LINE
+from tillroll.sources.workspace import pinned
 from tillroll.sql import reference_sql
 
 from compare import assert_same_rows
@@ -60,3 +61,10 @@ def test_forecast_covers_every_store_and_day(spark, sf001):
     both = test.merge(flat, "left", "store_id").fillna({"flat": 0})
     error = (both.forecast_net_revenue - both.actual_net_revenue).abs().sum()
     assert error <= 1.1 * (both.flat - both.actual_net_revenue).abs().sum()
+
+
+def test_candidates_stay_with_their_customer(spark, tiny):
+    lines = jobs._order_lines(spark, tiny)
+    links = pinned(Bk.products_bought_together(lines))
+    plan = Bk.recommend_products(lines, links)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(customer_id") == 2

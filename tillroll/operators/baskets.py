@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money as M
+from tillroll.operators.joins import BROADCAST_LIMIT_ROWS
 from tillroll.operators.lines import priced_lines
 
 #: Fewest common orders that link two products.
@@ -112,8 +113,9 @@ def recommend_products(order_lines: DataFrame, links: DataFrame, min_lift: float
 
     ``links`` comes from ``products_bought_together``.  The score of a product
     is the largest share of orders with one bought product that also hold it.
-    What a customer owns travels through the same aggregate as the candidates,
-    so owned products drop out without another join.
+    Purchases are spread by customer once.  The links of each product, checked
+    for their number, go to every task, so candidates never move.  A purchased
+    product is its own candidate without a score and so drops out.
     """
     strong = links.where(F.col("lift") >= min_lift)
     directed = strong.select(
@@ -123,19 +125,16 @@ def recommend_products(order_lines: DataFrame, links: DataFrame, min_lift: float
         )).alias("_l"),
         "orders_together",
     ).select("_l.bought", "_l.product_id", (F.col("orders_together") / F.col("_l.orders")).alias("score"))
-    owned = (
-        order_lines.where(F.col("customer_id").isNotNull() & (F.col("quantity") > 0))
-        .select("customer_id", F.col("product_id").alias("bought"))
-        .distinct()
-    )
-    reason = F.struct("score", (-F.col("bought")).alias("neg_bought"))
-    offers = owned.join(directed, "bought").select("customer_id", "product_id", reason.alias("_why"))
-    kept = owned.select("customer_id", F.col("bought").alias("product_id"), F.lit(None).cast(offers.schema["_why"].dataType).alias("_why"))
+    offers = directed.groupBy("bought").agg(F.collect_list(F.struct("product_id", F.struct("score", (-F.col("bought")).alias("neg_bought")).alias("why"))).alias("_offers"))
+    bought = order_lines.where(F.col("customer_id").isNotNull() & (F.col("quantity") > 0))
+    owned = bought.select("customer_id", F.col("product_id").alias("bought")).distinct().repartition("customer_id")
+    few = strong.limit(BROADCAST_LIMIT_ROWS + 1).count() <= BROADCAST_LIMIT_ROWS
+    rows = owned.join(F.broadcast(offers) if few else offers, "bought", "left")
+    itself = F.array(F.struct(F.col("bought").alias("product_id"), F.lit(None).cast("struct<score:double,neg_bought:bigint>").alias("why")))
+    rows = rows.select("customer_id", "bought", F.explode(F.concat(itself, F.coalesce("_offers", F.array()))).alias("_o"))
     candidates = (
-        offers.withColumn("_owned", F.lit(False))
-        .unionByName(kept.withColumn("_owned", F.lit(True)))
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("_why").alias("_why"), F.max("_owned").alias("_owned"))
+        rows.groupBy("customer_id", F.col("_o.product_id").alias("product_id"))
+        .agg(F.max("_o.why").alias("_why"), F.bool_or(F.col("bought") == F.col("_o.product_id")).alias("_owned"))
         .where(~F.col("_owned"))
     )
     order = Window.partitionBy("customer_id").orderBy(F.col("_why.score").desc(), F.col("product_id"))
