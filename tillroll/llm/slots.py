@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.storage import stored
 from tillroll.sources.workspace import job_dir
 
+#: A slot is crowded with this many times the rows of an average one.
+CROWDED = 10
 SLOTS = 4096
 
 
@@ -86,6 +88,23 @@ class SlotMap:
         return version + 1
 
 
+def _spread_repeats(rows: DataFrame, slots: int) -> DataFrame:
+    """``rows`` with those that are repeated very often dealt over all slots by their ``number``.
+
+    Such rows crowd their slot, so only crowded slots, a few at most, are searched for them.
+    """
+    held = {r.virtual_slot: r.n for r in rows.groupBy("virtual_slot").agg(F.count("*").alias("n")).collect()}
+    limit = max(CROWDED * sum(held.values()) / slots, CROWDED)
+    crowded = [slot for slot, n in held.items() if n > limit]
+    if not crowded:
+        return rows
+    counts = rows.where(F.col("virtual_slot").isin(crowded)).groupBy("id", "text_crc32").agg(F.count("*").alias("n"))
+    often = counts.where(F.col("n") > limit / 2).select(F.struct("id", "text_crc32").alias("key"))
+    rows = rows.join(F.broadcast(often), F.struct("id", "text_crc32").eqNullSafe(F.col("key")), "left")
+    dealt = F.pmod(F.col("virtual_slot") + F.col("number"), F.lit(slots)).cast("int")
+    return rows.withColumn("virtual_slot", F.when(F.col("key").isNotNull(), dealt).otherwise(F.col("virtual_slot"))).drop("key")
+
+
 def shard(docs: DataFrame, shards: int = 16, slots: int = SLOTS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, size, text_crc32, virtual_slot, shard, slot)`` per document, shards near equal in bytes.
 
@@ -102,14 +121,8 @@ def shard(docs: DataFrame, shards: int = 16, slots: int = SLOTS, id_col: str = "
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
     )
-    rows = stored(rows.withColumn("number", F.monotonically_increasing_id()))
-    # At most as many keys as slots are heavier than a slot should be.
-    counts = rows.groupBy("id", "text_crc32").agg(F.count("*").alias("n"))
-    heavy = counts.where(F.col("n") * slots > max(rows.count(), slots)).select(F.struct("id", "text_crc32").alias("key"), F.lit(True).alias("heavy"))
-    rows = rows.join(F.broadcast(heavy), F.struct("id", "text_crc32").eqNullSafe(F.col("key")), "left")
     own = slot_of([F.col("id"), F.col("text_crc32")], slots)
-    spread = F.pmod(own + F.col("number"), F.lit(slots)).cast("int")
-    rows = rows.withColumn("virtual_slot", F.when(F.col("heavy"), spread).otherwise(own)).drop("number", "key", "heavy")
+    rows = _spread_repeats(stored(rows.withColumns({"virtual_slot": own, "number": F.monotonically_increasing_id()})), slots).drop("number")
     totals = stored(rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")))
 
     plan = SlotMap(spark, os.path.join(job_dir(spark, "slot_map"), uuid.uuid4().hex), slots)
