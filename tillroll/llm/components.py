@@ -24,9 +24,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"), F.count("*").alias("n"))
         return join_counted(links, least, ["a"])
 
-    links = stored(edges.select("a", "b").where("a != b").distinct())
-    mark = None
-    while True:
+    def unfinished(links: DataFrame) -> bool:
+        """Whether some node has two links to smaller ones, or one of each kind."""
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        seen = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        return bool(seen.where("up > 1 or up = 1 and down = 1").limit(1).count())
+
+    links = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
+    while unfinished(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         down = large.where("a != b").distinct()
@@ -36,10 +42,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .unionByName(small.select("a", F.col("m").alias("b")))
             .where("a != b").distinct()
         )
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark:
-            break
-        mark = now
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         roots.select("node", F.col("node").alias("root")))

@@ -8,6 +8,10 @@ postings of a document are intersected and only documents that satisfy a rule's
 query are searched with its expression.  A rule without mandatory trigrams
 searches every document.
 
+Candidates go to the texts, not the texts to the candidates: ids are hashed into
+a table of bits whose size is fixed, and every task gets that table.  Documents
+that share a bit with a candidate are searched in vain, which changes no result.
+
 Everything runs as Spark column expressions.
 """
 
@@ -23,12 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import spans as S
-from tillroll.llm.storage import stored
 
 #: Most strings that one literal stretch may stand for; beyond it the stretch gives no trigrams.
 MAX_STRINGS = 64
-#: Candidate lists of at most so many documents are broadcast; longer ones are joined by shuffle.
-BROADCAST_ROWS = 200_000
+#: Words of 64 bits that mark the candidates of every rule; the marks sent to all tasks have at most so many rows.
+MARK_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -147,6 +150,20 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], id_col: str = "doc_id",
     return lists.select("id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _word_and_bit(key: Column) -> tuple[Column, Column]:
+    """Where a document's mark is; null ids have one too."""
+    spread = F.xxhash64(key)
+    return F.pmod(F.shiftright(spread, 6), F.lit(MARK_WORDS)), F.pmod(spread, F.lit(64)).cast("int")
+
+
+def marks(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """``candidates`` as at most ``MARK_WORDS`` rows ``(word, <kind>...)`` with one bit per hashed id."""
+    word, bit = _word_and_bit(F.col("id"))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    each = [F.bit_or(F.when(F.array_contains("kinds", k), one).otherwise(F.lit(0).cast("long"))).alias(k) for k in kinds]
+    return found.groupBy(word.alias("word")).agg(*each)
+
+
 def scan(
     docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + EXTRA_RULES, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -154,18 +171,18 @@ def scan(
 
     Null and empty texts have no spans.  Rows that share an id, or have none,
     are searched for the rules that any of them may match, so each still gets
-    exactly its own spans.
+    exactly its own spans.  No text is shuffled.
     """
-    indexed = [r for r in rules if trigram_query(r.pattern)]
+    indexed = [r.kind for r in rules if trigram_query(r.pattern)]
     rows = docs.select(F.struct(*docs.columns).alias("row"))
+    word, bit = _word_and_bit(F.col(f"row.{id_col}"))
     if indexed:
-        some = stored(candidates(docs, rules, id_col, text_col))
-        side = F.broadcast(some) if some.count() <= BROADCAST_ROWS else some
-        rows = rows.join(side, F.col(f"row.{id_col}").eqNullSafe(F.col("id")), "left")
+        side = marks(candidates(docs, rules, id_col, text_col), indexed)
+        rows = rows.withColumn("word", word).join(F.broadcast(side), "word", "left")
     text = F.col(f"row.{text_col}")
     found = [
-        (F.when(F.array_contains("kinds", r.kind), S.find(text, r.pattern, r.keep)).otherwise(S.no_spans())
-         if r in indexed else S.find(text, r.pattern, r.keep)).alias(r.kind)
+        (F.when(F.getbit(r.kind, bit) == 1, S.find(text, r.pattern, r.keep)).otherwise(S.no_spans())
+         if r.kind in indexed else S.find(text, r.pattern, r.keep)).alias(r.kind)
         for r in rules
     ]
     return rows.select("row", F.struct(*found).alias("found"))
@@ -193,6 +210,30 @@ def secret_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
+def _without(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with its ``spans``, which are in order of their starts, replaced by ``mark``.
+
+    The text is cut with four bytes to a character, so a cut far into it costs
+    no more than one at its start, and time grows with the text and the number of spans.
+    """
+    start_mark = F.unhex(F.lit("0000FEFF"))
+
+    def cuts(wide: Column, reached: Column) -> Column:
+        def before(i: Column) -> Column:
+            return F.coalesce(F.get(reached, i - 1), F.lit(0))
+
+        def piece(at: Column, length: Column) -> Column:
+            return F.decode(F.concat(start_mark, F.substring(wide, 4 * at + 1, 4 * length)), "UTF-32")
+
+        gaps = F.transform(spans, lambda s, i: F.struct(before(i).alias("at"), (s["start"] - before(i)).alias("length")))
+        rest = F.struct(F.element_at(reached, -1).alias("at"), F.char_length(text).alias("length"))
+        return F.transform(F.concat(F.filter(gaps, lambda g: g["length"] >= 0), F.array(rest)), lambda g: piece(g["at"], g["length"]))
+
+    ends = S.running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    whole = F.struct(F.encode(text, "UTF-32").alias("wide"), ends.alias("reached"))
+    return F.array_join(S.bind(whole, lambda w: cuts(w["wide"], w["reached"])), mark)
+
+
 def redact(docs: DataFrame, mark: str = "[secret]", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The same rows and columns with every secret in the text replaced by ``mark``.
 
@@ -200,20 +241,7 @@ def redact(docs: DataFrame, mark: str = "[secret]", id_col: str = "doc_id", text
     """
     text = F.col(f"row.{text_col}")
     spans = in_order(F.col("found"), BASE_RULES + EXTRA_RULES)
-
-    def step(acc: Column, s: Column) -> Column:
-        fresh = s["start"] >= acc["at"]
-        kept = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        return F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(fresh, F.concat(acc["out"], F.array(kept))).otherwise(acc["out"]).alias("out"),
-        )
-
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    end = lambda acc: F.array_join(
-        F.concat(acc["out"], F.array(F.substring(text, acc["at"] + 1, F.char_length(text)))), mark
-    )
-    clean = F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, end)).otherwise(text)
+    clean = F.when(F.size(spans) > 0, S.bind(spans, lambda found: _without(text, found, mark))).otherwise(text)
     out = scan(docs, id_col=id_col, text_col=text_col).select("row", clean.alias("clean"))
     new = {text_col: F.col("clean")}
     if "n_chars" in docs.columns:
