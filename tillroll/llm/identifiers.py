@@ -67,8 +67,8 @@ KINDS = tuple(kind for kind, _, _ in SEEDS)
 
 #: A token with a digit, without the punctuation around it.
 CANDIDATE = r"(?<![^\s(\[<\"':=])[A-Za-z+]*+[0-9](?:[._/@+-]?[A-Za-z0-9])*+"
-#: Characters before a match that are searched for the two words of its pattern.
-CONTEXT = 60
+#: Words before a match that make its pattern.
+PATTERN_WORDS = 2
 
 
 @dataclass(frozen=True)
@@ -82,8 +82,9 @@ class Bootstrap:
 
 
 def _pattern_before(span: Column) -> Column:
-    """The two words before a match, in lower case; empty when there are fewer."""
-    return F.lower(F.regexp_extract(span["before"], r"(\S+\s+\S+)\s*$", 1))
+    """The words before a match, in lower case; empty when there are fewer."""
+    enough = F.substring_index(span["before"], " ", PATTERN_WORDS - 1) != span["before"]
+    return F.when(enough, F.lower(span["before"])).otherwise("")
 
 
 def mentions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -91,8 +92,8 @@ def mentions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.col(text_col)
     found = docs.select(
         F.col(id_col).alias("id"),
-        F.struct(*[S.find(text, p, keep, CONTEXT).alias(k) for k, p, keep in SEEDS]).alias("seeds"),
-        S.find(text, CANDIDATE, None, CONTEXT).alias("others"),
+        F.struct(*[S.find(text, p, keep, PATTERN_WORDS).alias(k) for k, p, keep in SEEDS]).alias("seeds"),
+        S.find(text, CANDIDATE, None, PATTERN_WORDS).alias("others"),
     )
 
     def slim(kind: str | None):

@@ -42,12 +42,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def find(text: Column, pattern: str, keep: Callable[[Column], Column] | None = None, context: int = 0) -> Column:
+def find(text: Column, pattern: str, keep: Callable[[Column], Column] | None = None, words: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` in ``text``, in order.
 
     ``keep`` tells from a match's value whether it stays; a dropped match is not
-    tried again from a later start.  ``before`` holds up to ``context``
-    characters between the previous match and this one.  Null text has none.
+    tried again from a later start.  ``before`` holds the last ``words`` words, or as many
+    as there are, between the previous match and this one, with single spaces.
+    Null text has none.
     """
     pieces = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
@@ -59,7 +60,8 @@ def find(text: Column, pattern: str, keep: Callable[[Column], Column] | None = N
 
     def spans(pieces: Column, ends: Column) -> Column:
         def span(piece: Column, end: Column) -> Column:
-            before = F.right(piece["gap"], F.lit(context)) if context else F.lit(None).cast("string")
+            gap = F.trim(F.regexp_replace(piece["gap"], r"\s+", " "))
+            before = F.when(piece["hit"].isNotNull(), F.substring_index(gap, " ", -words)) if words else F.lit(None).cast("string")
             return F.struct(
                 (end - F.char_length(piece["hit"])).alias("start"), end.alias("end"),
                 piece["hit"].alias("value"), before.alias("before"))
