@@ -48,6 +48,13 @@ def dedupe_sales_stream(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.persist()
+        try:
+            pass_on(spark, batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def pass_on(spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         firsts = dedupe_fact_sales(batch)
         first = batch.agg(F.unix_micros(F.min("ingested_at"))).first()[0]
         if first is None:
