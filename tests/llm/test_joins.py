@@ -30,3 +30,10 @@ def test_very_many_matches_in_one_text(spark):
     found = text.select(spans.find(F.col("t"), "[0-9]+", lambda v: v == "12", 3).alias("s"))
     row = found.select(F.size("s").alias("n"), F.col("s")[199_999].alias("last")).first()
     assert row.n == 200_000 and (row["last"].start, row["last"].end, row["last"].before) == (1_199_997, 1_199_999, "ab ")
+
+
+def test_words_before_a_match_are_kept_whole(spark):
+    long = "w" * 500
+    rows = spark.createDataFrame([(f"a Call \n {long}\t 12 or 34 56",)], "text string")
+    found = spans.find(F.col("text"), "[0-9]+", None, 2)
+    assert [s.before for s in rows.select(found.alias("s")).first().s] == [f"Call {long}", "or", ""]
