@@ -5,8 +5,9 @@ frequencies counted over the whole corpus.  A randomised SVD, whose products
 run as Spark jobs over the passages, gives their latent space.  Every passage of
 every document is projected into it; where the cosine with a benchmark passage
 is high enough, the longest common subsequence of words decides.  Looser matches
-must have the item's answer, its last words, so every place that has an answer
-is compared with its item too, whatever the cosine.
+must have the item's answer, its last words, in which a word may be changed.
+Every place that has an unchanged answer is compared with its item too, whatever
+the cosine.
 
 Items are handled in blocks of bounded size, so what goes to every task does
 not grow with the benchmark; each block is a pass over the corpus.
@@ -14,6 +15,7 @@ not grow with the benchmark; each block is a pass over the corpus.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -34,7 +36,9 @@ class Retrieval:
     ``words`` is a multiple of ``stride``.  ``cosine`` is taken over the shorter of the two vectors, so words around a
     short item do not hide it.
     An item counts as leaked if ``copied`` of its words occur in order, or
-    ``paraphrased`` of them and its last ``answer`` words in a row.
+    ``paraphrased`` of them and its last ``answer`` words in a row, of which
+    ``answered`` must be the same.  Items of fewer words than an answer are
+    everyday phrases that prove no leak; they match nothing.
     """
 
     words: int = 32
@@ -44,6 +48,7 @@ class Retrieval:
     copied: float = 0.8
     paraphrased: float = 0.5
     answer: int = 4
+    answered: float = 0.75
     items_per_block: int = 5000
     seed: int = 11
 
@@ -133,8 +138,10 @@ def common_words(item: list[bytes], text: list[bytes]) -> int:
     return len(item) - row.bit_count()
 
 
-def _has_run(text: list[bytes], run: list[bytes]) -> bool:
-    return any(text[i : i + len(run)] == run for i in range(len(text) - len(run) + 1))
+def has_answer(text: list[bytes], answer: list[bytes], least: float) -> bool:
+    """Whether ``text`` somewhere has ``answer`` with at least a share of ``least`` of its words in their places."""
+    places = Counter(i - j for j, word in enumerate(answer) for i, other in enumerate(text) if word == other)
+    return any(n >= least * len(answer) for n in places.values())
 
 
 def _run_marks(ids: np.ndarray, length: int) -> np.ndarray:
@@ -240,7 +247,7 @@ class _Search:
                 continue
             around = words[max(0, a - len(item)) : b + len(item)]
             share = common_words(item, around) / len(item)
-            if share >= how.copied or share >= how.paraphrased and _has_run(around, item[-how.answer :]):
+            if share >= how.copied or share >= how.paraphrased and has_answer(around, item[-how.answer :], how.answered):
                 found[key] = max(share, found.get(key, 0.0))
         return found
 
@@ -252,7 +259,7 @@ def _searches(docs: DataFrame, benchmark: DataFrame, how: Retrieval, text_col: s
     blocks = -(-items.count() // how.items_per_block)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
-        texts = [(r.item, w) for r in rows if (w := words_of(r.text))]
+        texts = [(r.item, w) for r in rows if len(w := words_of(r.text)) >= how.answer]
         if not texts:
             continue
         vocabulary = sorted({w for _, words in texts for w in words})
@@ -272,7 +279,7 @@ def find_leaks(
 ) -> DataFrame:
     """``(id, item, overlap)`` for every document and benchmark item found in it.
 
-    Items without words, and null or empty documents, match nothing.  Rows that
+    Items of fewer words than an answer has, and null or empty documents, match nothing.  Rows that
     share a document id report together, each item once with its best overlap;
     items without an id are searched too and report as one item, null.
     """
