@@ -68,3 +68,23 @@ def test_candidates_stay_with_their_customer(spark, tiny):
     links = pinned(Bk.products_bought_together(lines))
     plan = Bk.recommend_products(lines, links)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(customer_id") == 2
+
+
+def test_recommendations_form_few_candidates_and_miss_none(spark):
+    # Made-up links: each of 60 products goes with all others, so most candidates cannot win.
+    links = [(a, b, 3 + (a * b) % 7, 20, 20, 3.0) for a in range(60) for b in range(a + 1, 60)]
+    links = spark.createDataFrame(links, "product_a long, product_b long, orders_together long, orders_a long, orders_b long, lift double")
+    owned = {c: {(c * 7 + k * (c % 5 + 1)) % 60 for k in range(c % 9 + 1)} for c in range(30)} | {99: set(range(57))}
+    rows = [(c, p, 1) for c, has in owned.items() for p in has]
+    lines = spark.createDataFrame(rows, "customer_id long, product_id long, quantity int")
+    want = set()
+    for c, has in owned.items():
+        why = {y: max(((3 + (x * y) % 7) / 20, -x) for x in has) for y in set(range(60)) - has}
+        for rank, y in enumerate(sorted(why, key=lambda y: (-why[y][0], y))[:5], 1):
+            want.add((c, rank, y, why[y][0], -why[y][1]))
+    for limit in (0, 1 << 20):
+        got = Bk.recommend_products(lines, links, limit_bytes=limit)
+        assert {tuple(r) for r in got.collect()} == want
+    candidates = Bk._candidates(Bk._new_offers(spark.createDataFrame(
+        [(1, [7], 7, list(range(60)), [-0.5] * 60)], "customer_id long, _has array<long>, bought long, _ids array<long>, _minus array<double>"), 5), 5)
+    assert candidates.count() == 5

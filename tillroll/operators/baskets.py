@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money as M
-from tillroll.operators.joins import BROADCAST_LIMIT_ROWS
+from tillroll.operators.joins import BROADCAST_LIMIT_BYTES, BROADCAST_LIMIT_ROWS
 from tillroll.operators.lines import priced_lines
+from tillroll.sources.workspace import pinned
 
 #: Fewest common orders that link two products.
 MIN_TOGETHER = 3
@@ -108,14 +109,18 @@ def frequent_baskets(order_lines: DataFrame, min_orders: int = SET_ORDERS, min_s
         (F.col("freq") / F.lit(n)).alias("support"))
 
 
-def recommend_products(order_lines: DataFrame, links: DataFrame, min_lift: float = MIN_LIFT, top: int = RECOMMENDED) -> DataFrame:
+def recommend_products(
+    order_lines: DataFrame, links: DataFrame, min_lift: float = MIN_LIFT, top: int = RECOMMENDED, limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
     """Up to ``top`` products per customer that go with their purchases and are new to them.
 
     ``links`` comes from ``products_bought_together``.  The score of a product
     is the largest share of orders with one bought product that also hold it.
-    Purchases are spread by customer once.  The links of each product, checked
-    for their number, go to every task, so candidates never move.  A purchased
-    product is its own candidate without a score and so drops out.
+    Of each bought product's links, best first, only the ``top`` first ones new
+    to the customer can be recommended, so no others become rows.  Purchases are
+    spread by customer once.  The best links of each product, within
+    ``limit_bytes``, go to every task; the few purchases whose customer owns
+    nearly all of these are joined with the product's further links.
     """
     strong = links.where(F.col("lift") >= min_lift)
     directed = strong.select(
@@ -125,19 +130,48 @@ def recommend_products(order_lines: DataFrame, links: DataFrame, min_lift: float
         )).alias("_l"),
         "orders_together",
     ).select("_l.bought", "_l.product_id", (F.col("orders_together") / F.col("_l.orders")).alias("score"))
-    offers = directed.groupBy("bought").agg(F.collect_list(F.struct("product_id", F.struct("score", (-F.col("bought")).alias("neg_bought")).alias("why"))).alias("_offers"))
+    best_first = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("minus"), "product_id")))
+    offers = pinned(directed.groupBy("bought").agg(best_first.alias("_o")).select(
+        "bought", F.col("_o.product_id").alias("_ids"), F.col("_o.minus").alias("_minus")))
+    products, longest = offers.agg(F.count("*"), F.coalesce(F.max(F.size("_ids")), F.lit(0))).first()
+    reach = max(top, limit_bytes // (16 * max(products, 1)))
+    heads = offers.select("bought", *[F.slice(c, 1, reach).alias(c) for c in ("_ids", "_minus")], (F.size("_ids") > reach).alias("_more"))
+
     bought = order_lines.where(F.col("customer_id").isNotNull() & (F.col("quantity") > 0))
-    owned = bought.select("customer_id", F.col("product_id").alias("bought")).distinct().repartition("customer_id")
-    few = strong.limit(BROADCAST_LIMIT_ROWS + 1).count() <= BROADCAST_LIMIT_ROWS
-    rows = owned.join(F.broadcast(offers) if few else offers, "bought", "left")
-    itself = F.array(F.struct(F.col("bought").alias("product_id"), F.lit(None).cast("struct<score:double,neg_bought:bigint>").alias("why")))
-    rows = rows.select("customer_id", "bought", F.explode(F.concat(itself, F.coalesce("_offers", F.array()))).alias("_o"))
-    candidates = (
-        rows.groupBy("customer_id", F.col("_o.product_id").alias("product_id"))
-        .agg(F.max("_o.why").alias("_why"), F.bool_or(F.col("bought") == F.col("_o.product_id")).alias("_owned"))
-        .where(~F.col("_owned"))
-    )
+    # A fixed number of tasks, as every purchase grows into several candidates.
+    tasks = int(order_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owned = bought.select("customer_id", F.col("product_id").alias("bought")).distinct().repartition(tasks, "customer_id")
+    owned = owned.groupBy("customer_id").agg(F.collect_list("bought").alias("_has"))
+    owned = owned.select("customer_id", "_has", F.explode("_has").alias("bought"))
+    near = _new_offers(owned.join(F.broadcast(heads) if products <= BROADCAST_LIMIT_ROWS else heads, "bought"), top)
+    found = _best(_candidates(near, top), top)
+    if longest > reach:
+        short = near.where(F.col("_more") & (F.size("_new") < top)).select("customer_id", "_has", "bought")
+        further = _new_offers(short.join(offers.where(F.size("_ids") > reach).hint("merge"), "bought"), top)
+        found = _best(found.unionByName(_best(_candidates(further, top), top)).drop("rank"), top)
+    return found.select("customer_id", "rank", "product_id", F.col("_why.score").alias("score"), (-F.col("_why.neg_bought")).alias("because_of"))
+
+
+def _new_offers(purchases: DataFrame, top: int) -> DataFrame:
+    """Add ``_new``: the first ``top`` products among ``_ids`` that are not in ``_has``."""
+    near = F.slice("_ids", F.lit(1), F.size("_has") + top)
+    return purchases.withColumn("_new", F.slice(F.array_except(near, F.col("_has")), 1, top))
+
+
+def _candidates(purchases: DataFrame, top: int) -> DataFrame:
+    """One row per purchase and offered new product, with the reason for it."""
+
+    def offer(i: int):
+        product = F.get("_new", F.lit(i))
+        score = -F.get("_minus", (F.array_position("_ids", product) - 1).cast("int"))
+        return F.struct(product.alias("product_id"), F.struct(score.alias("score"), (-F.col("bought")).alias("neg_bought")).alias("_why"))
+
+    offers = F.explode(F.array(*[offer(i) for i in range(top)])).alias("_o")
+    return purchases.select("customer_id", offers).select("customer_id", "_o.*").where(F.col("product_id").isNotNull())
+
+
+def _best(candidates: DataFrame, top: int) -> DataFrame:
+    """The ``top`` products per customer by their strongest reason, ranked."""
+    whys = candidates.groupBy("customer_id", "product_id").agg(F.max("_why").alias("_why"))
     order = Window.partitionBy("customer_id").orderBy(F.col("_why.score").desc(), F.col("product_id"))
-    return candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
-        "customer_id", "rank", "product_id", F.col("_why.score").alias("score"), (-F.col("_why.neg_bought")).alias("because_of")
-    )
+    return whys.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
