@@ -43,6 +43,15 @@ def test_snapshot_rows_know_nothing_later(spark, tiny):
     assert all(r.churn_label == (r.customer_id not in buyers) for r in got.collect())
 
 
+def test_lines_are_added_up_before_they_serve_several_snapshots(spark, tiny):
+    s = Star.load(spark, tiny)
+    days = [dt.date(2024, m, 28) for m in (3, 6, 9)]
+    lines = Ft.customer_lines(Ft.by_customer(s.fact), s.store, s.product, s.promotion)
+    plan = Ft.aggregates_at(lines, days)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Generate") < plan.index("ObjectHashAggregate")
+    assert plan.count("Exchange hashpartitioning(customer_id") == 1
+
+
 def test_backtest_without_two_classes(spark, tiny):
     s = Star.load(spark, tiny)
     row = Tr.churn_backtest(s.fact.limit(0), s.store, s.product, s.promotion, (dt.date(2024, 6, 30),)).first()

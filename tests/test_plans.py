@@ -54,6 +54,12 @@ def test_customer_dimension_joins_after_aggregation(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_lines_move_to_their_customer_before_they_are_added_up(spark, sf001):
+    s = Star.load(spark, sf001)
+    p = plan(Ft.customer_features(s.fact, s.store, s.product, s.customer, s.promotion, exact_distinct=True))
+    assert p.index("partial_collect_set") < p.index("Exchange hashpartitioning(customer_id")
+
+
 def test_rank_windows_are_partitioned(spark):
     df = spark.range(100).selectExpr("id AS customer_id", "int(id % 7) AS days_since_last_purchase")
     windows = [line for line in plan(Md.rank_churn_label(df)).splitlines() if "Window [" in line]

@@ -10,7 +10,9 @@ snapshot date is the latest sale date in the data, never the clock.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money as M
@@ -44,6 +46,7 @@ _SUMS = {
     "total_cost": "cost",
     "total_gross_margin": "gross_margin",
 }
+_DISTINCT = dict(zip(DIVERSITY, ["category", "brand", "store_id", "promotion_type"], strict=True))
 
 
 def snapshot_date(fact: DataFrame) -> DataFrame:
@@ -51,6 +54,16 @@ def snapshot_date(fact: DataFrame) -> DataFrame:
     return fact.agg(F.max("transaction_date").alias("snapshot_date"))
 
 
+def by_customer(lines: DataFrame) -> DataFrame:
+    """Buying customers' lines, each customer's in one task.
+
+    An aggregate with sets or sketches sorts its input once a task meets many
+    customers.  Narrow lines are cheaper to move than its partial results, and
+    tasks of bounded size sort in memory.
+    """
+    return lines.where(F.col("customer_id").isNotNull()).repartition("customer_id")
+
+
 def customer_lines(
     fact: DataFrame, store: DataFrame | None, product: DataFrame | None, promotion: DataFrame | None
 ) -> DataFrame:
@@ -85,32 +98,69 @@ def _distinct(c: str, exact: bool) -> Column:
     return approx_distinct(c)
 
 
-def customer_aggregates(lines: DataFrame, exact_distinct: bool = False, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
-    """All per-customer totals in one aggregate, by further ``keys`` if asked for.
+def customer_aggregates(lines: DataFrame, exact_distinct: bool = False) -> DataFrame:
+    """All per-customer totals in one aggregate.
 
     Exact distinct counts keep a set per customer; each set is bounded by the
     size of a fixed dimension (categories, brands, stores, promotion types).
     Approximate counts use HLL sketches, exact while small and bounded in size.
     """
-    region_pick = F.when(F.col("region").isNotNull(), F.struct(F.col("transaction_ts").alias("ts"), F.col("region")))
-    aggs = [F.sum(src).alias(f"_{name}") for name, src in _SUMS.items()]
-    aggs += [
+    aggs = [
+        *_totals(),
+        *[_distinct(source, exact_distinct).alias(name) for name, source in _DISTINCT.items()],
+        _first_region().getField("region").alias("primary_region"),
+    ]
+    if "loyalty_tier" in lines.columns:
+        aggs.append(F.first("loyalty_tier", ignorenulls=True).alias("loyalty_tier"))
+    return _rounded(lines.groupBy("customer_id").agg(*aggs))
+
+
+def aggregates_at(lines: DataFrame, snapshots: list[dt.date]) -> DataFrame:
+    """The exact totals of ``customer_aggregates`` over the lines up to each snapshot.
+
+    Lines are added up once, between one snapshot and the next; running totals
+    over these few rows of a customer serve all snapshots.  Lines should come
+    from ``by_customer``, so that nothing moves again.
+    """
+    days = [F.lit(d) for d in sorted(snapshots)]
+    lines = lines.withColumn("_from", F.coalesce(*[F.when(F.col("transaction_date") <= d, d) for d in days])).where(F.col("_from").isNotNull())
+    sets = [F.collect_set(source).alias(name) for name, source in _DISTINCT.items()]
+    parts = lines.groupBy("customer_id", "_from").agg(*_totals(), *sets, _first_region().alias("_first"))
+    ordered = Window.partitionBy("customer_id").orderBy("_from")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    span = {"first_purchase_date": F.min, "last_purchase_date": F.max}
+    added = [c for c in parts.columns if c not in {"customer_id", "_from", "_first", *_DISTINCT}]
+    running = parts.select(
+        "customer_id",
+        "_from",
+        F.lead("_from").over(ordered).alias("_until"),
+        *[span.get(c, F.sum)(c).over(so_far).alias(c) for c in added],
+        *[F.size(F.array_distinct(F.flatten(F.collect_list(c).over(so_far)))).cast("long").alias(c) for c in _DISTINCT],
+        F.min("_first").over(so_far).getField("region").alias("primary_region"),
+    )
+    valid = F.filter(F.array(*days), lambda d: (d >= F.col("_from")) & F.coalesce(d < F.col("_until"), F.lit(True)))
+    return _rounded(running.withColumn("snapshot_date", F.explode(valid)).drop("_from", "_until"))
+
+
+def _totals() -> list[Column]:
+    return [
+        *[F.sum(src).alias(f"_{name}") for name, src in _SUMS.items()],
         F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
         F.count("*").alias("transaction_count"),
         F.count_if(F.col(PROMO_HIT)).alias("promoted_transaction_count"),
         F.sum(M.discount_rate()).alias("_discount_sum"),
-        _distinct("category", exact_distinct).alias("distinct_categories"),
-        _distinct("brand", exact_distinct).alias("distinct_brands"),
-        _distinct("store_id", exact_distinct).alias("distinct_stores"),
-        _distinct("promotion_type", exact_distinct).alias("distinct_promotion_types"),
-        F.min(region_pick).getField("region").alias("primary_region"),
         F.min("transaction_date").alias("first_purchase_date"),
         F.max("transaction_date").alias("last_purchase_date"),
     ]
-    if "loyalty_tier" in lines.columns:
-        aggs.append(F.first("loyalty_tier", ignorenulls=True).alias("loyalty_tier"))
-    g = lines.groupBy(*keys).agg(*aggs)
-    return g.withColumns(
+
+
+def _first_region() -> Column:
+    """Aggregate: time and region of the earliest line with a known region."""
+    return F.min(F.when(F.col("region").isNotNull(), F.struct(F.col("transaction_ts").alias("ts"), F.col("region"))))
+
+
+def _rounded(totals: DataFrame) -> DataFrame:
+    return totals.withColumns(
         {name: M.round_money(F.col(f"_{name}")) for name in _SUMS}
     ).withColumn("avg_discount_pct", M.ratio_half_up(F.col("_discount_sum"), F.col("transaction_count"), 4))
 
@@ -154,7 +204,7 @@ def customer_features(
     exact_distinct: bool = False,
 ) -> DataFrame:
     """The full feature row per buying customer from the raw fact and dimensions."""
-    lines = customer_lines(fact, store, product, promotion)
+    lines = customer_lines(by_customer(fact), store, product, promotion)
     agg = customer_aggregates(lines, exact_distinct)
     return derive_features(agg, snapshot_date(fact), customer)
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import features as Ft
 from tillroll.operators import model as Md
-from tillroll.sources.workspace import pinned
+from tillroll.sources.sinks import read_back
+from tillroll.sources.workspace import run_dir
 
 
 @dataclass(frozen=True)
@@ -88,15 +89,13 @@ def rows_at_snapshots(
 ) -> DataFrame:
     """Model input as it stood at each snapshot, with the label that the days after it gave.
 
-    One pass over the fact serves all snapshots: a line counts towards every
-    snapshot from its date on, and partial aggregates keep the shuffle at one
-    row per task, customer and snapshot.
+    One pass over the fact serves all snapshots: lines move once, to their
+    customer, and are added up once.
     """
     days = F.array(*[F.lit(d) for d in sorted(snapshots)])
     date = F.col("transaction_date")
-    lines = Ft.customer_lines(fact, store, product, promotion)
-    lines = lines.withColumn("snapshot_date", F.explode(F.filter(days, lambda d: d >= date)))
-    totals = Ft.customer_aggregates(lines, exact_distinct=True, keys=("customer_id", "snapshot_date"))
+    known = Ft.by_customer(fact.where(date <= F.lit(max(snapshots))))
+    totals = Ft.aggregates_at(Ft.customer_lines(known, store, product, promotion), snapshots)
     inputs = Md.model_input(Ft.derive_features(totals, None, keep=("snapshot_date",)), keep=("snapshot_date",))
     after = F.explode(F.filter(days, lambda d: (d < date) & (date <= F.date_add(d, horizon)))).alias("snapshot_date")
     stayed = fact.where(F.col("customer_id").isNotNull()).select("customer_id", after).distinct().withColumn("_stayed", F.lit(True))
@@ -114,7 +113,11 @@ def churn_backtest(
     fewer than two classes.
     """
     earlier = {day: (day.replace(day=1) - dt.timedelta(days=1)).replace(day=1) - dt.timedelta(days=1) for day in test_snapshots}
-    rows = pinned(rows_at_snapshots(fact, store, product, promotion, list({*earlier, *earlier.values()})))
+    rows = rows_at_snapshots(fact, store, product, promotion, list({*earlier, *earlier.values()}))
+    # Stored by snapshot, as every model reads two of them several times.
+    path = run_dir(fact.sparkSession, "churn_backtest")
+    rows.write.partitionBy("snapshot_date").parquet(path)
+    rows = read_back(fact.sparkSession, path, schema=rows.schema)
     counts: dict[dt.date, dict[int, int]] = {}
     for r in rows.groupBy("snapshot_date", "churn_label").agg(F.count("*").alias("n")).collect():
         counts.setdefault(r.snapshot_date, {})[r.churn_label] = r.n
