@@ -36,28 +36,24 @@ def save_model(fitted: Md.ChurnModel, out_dir: str) -> str:
     """Store the fitted model with its feature list and scaling statistics."""
     path = os.path.join(out_dir, "churn_model")
     spark = SparkSession.getActiveSession()
-    meta = {
+    scaling = {
         "features": list(fitted.scaling.columns),
         "means": list(fitted.scaling.means),
         "scales": list(fitted.scaling.scales),
         "train_rows": fitted.train_rows,
-        "model": asdict(fitted.model),
     }
-    spark.createDataFrame([(json.dumps(meta),)], "scaling string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(path, "scaling")
-    )
+    for name, part in (("model", asdict(fitted.model)), ("scaling", scaling)):
+        spark.createDataFrame([(json.dumps(part),)], "value string").coalesce(1).write.mode("overwrite").text(os.path.join(path, name))
     return path
 
 
 def load_model(spark: SparkSession, out_dir: str) -> Md.ChurnModel | None:
     """A model stored by ``save_model``, or None when there is none."""
     path = os.path.join(out_dir, "churn_model")
-    if not _exists(spark, os.path.join(path, "scaling", "_SUCCESS")):
-        return None
-    meta = json.loads(spark.read.text(os.path.join(path, "scaling")).first()[0])
-    if not {"features", "means", "scales", "train_rows", "model"} <= set(meta):
+    if not all(_exists(spark, os.path.join(path, name, "_SUCCESS")) for name in ("model", "scaling")):
         return None
-    model = Logistic(**meta["model"] | {"coefficients": tuple(meta["model"]["coefficients"])})
+    stored, meta = (json.loads(spark.read.text(os.path.join(path, name)).first()[0]) for name in ("model", "scaling"))
+    model = Logistic(**stored | {"coefficients": tuple(stored["coefficients"])})
     scaling = Md.Scaling(tuple(meta["features"]), tuple(meta["means"]), tuple(meta["scales"]))
     return Md.ChurnModel(model, scaling, int(meta["train_rows"]))
 
