@@ -60,6 +60,18 @@ def test_lines_move_to_their_customer_before_they_are_added_up(spark, sf001):
     assert p.index("partial_collect_set") < p.index("Exchange hashpartitioning(customer_id")
 
 
+def test_wide_lines_do_not_move(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        s = Star.load(spark, sf001)
+        wide = En.enrich_sales(s.fact, s.store, s.product, s.customer, s.promotion)
+        p = plan(wide.repartition("transaction_date"))
+        assert p.count("Exchange hashpartitioning(transaction_date") == 1
+        assert p.rindex("BroadcastHashJoin") < p.index("Exchange hashpartitioning")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_rank_windows_are_partitioned(spark):
     df = spark.range(100).selectExpr("id AS customer_id", "int(id % 7) AS days_since_last_purchase")
     windows = [line for line in plan(Md.rank_churn_label(df)).splitlines() if "Window [" in line]

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators.enrich import with_loyalty_tier
 from tillroll.operators.joins import salted_left_join
 from tillroll.plans import jobs, storage
 from tillroll.plans.churn import input_fingerprint
@@ -65,6 +66,21 @@ def test_null_keys_are_spread_over_tasks(spark):
     assert sum(r["count"] for r in parts) == 2000 and len(parts) >= 6
 
 
+def test_lines_get_their_tiers_as_in_a_left_join(spark):
+    lines = spark.createDataFrame(
+        [(1, 7, "a"), (1, 7, "a"), (2, 7, "b"), (3, 8, "a"), (4, 9, "a"), (5, None, "a"), (6, 7, None), (7, 5, "b")],
+        "transaction_id long, customer_id long, transaction_date string",
+    )
+    customers = spark.createDataFrame(
+        [(7, "gold"), (8, None), (5, "gold"), (5, "silver"), (5, "silver"), (None, "bronze"), (6, "bronze")],
+        "customer_id long, loyalty_tier string",
+    )
+    expected = lines.join(customers, "customer_id", "left").select(*lines.columns, "loyalty_tier")
+    found = with_loyalty_tier(lines, customers)
+    assert found.columns == expected.columns
+    assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+
 def test_a_stream_table_has_one_row_per_key_after_every_batch(spark, tiny, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     fact = spark.read.parquet(os.path.join(tiny, "fact_sales.parquet"))

@@ -1,18 +1,19 @@
 """The wide sales table: every line with its dimension attributes and measures.
 
 Stores, products and promotions are broadcast (behind a size check).  The
-customer dimension grows with the data, so it is joined by shuffle; customers
-holding a large share of lines (a house account, say) are salted so their
-lines spread over many tasks instead of one.
+customer dimension grows with the data.  Its loyalty tiers travel to the lines
+of each sale date, as pairs of customer and date are much narrower than lines;
+so lines move once, before they are widened, and a customer with very many
+lines costs one pair per date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money as M
-from tillroll.operators.joins import hot_key_values, lookup, salted_left_join
+from tillroll.operators.joins import lookup
 from tillroll.operators.lines import MEASURES, measured_lines
 from tillroll.sources.schema import FACT_COLUMNS
 
@@ -28,12 +29,20 @@ ENRICHED_COLUMNS = FACT_COLUMNS + [
     "discount_pct",
 ] + MEASURES
 
-#: A customer with at least this share of all lines is salted in the join.
-HOT_CUSTOMER_SHARE = 0.001
-#: At most this many hot customers are salted (a bound on the broadcast list).
-MAX_HOT_CUSTOMERS = 1000
-#: Number of tasks a hot customer's lines are spread over.
-HOT_CUSTOMER_SALTS = 32
+
+def with_loyalty_tier(fact: DataFrame, customer: DataFrame) -> DataFrame:
+    """Left-join each line's loyalty tier; the lines come out partitioned by sale date.
+
+    The tiers of a date's buyers are put among its lines, and each line takes
+    the tiers of its own customer.
+    """
+    day = ["transaction_date", "customer_id"]
+    buyers = fact.where(F.col("customer_id").isNotNull()).select(*day).repartition("customer_id").distinct()
+    tiers = buyers.join(customer.select("customer_id", F.struct("loyalty_tier").alias("_tier")), "customer_id")
+    lines = fact.withColumn("_line", F.lit(True)).unionByName(tiers, allowMissingColumns=True)
+    found = F.collect_list("_tier").over(Window.partitionBy(*day))
+    lines = lines.repartition("transaction_date").withColumn("_tiers", found).where(F.col("_line"))
+    return lines.select(*fact.columns, F.explode_outer("_tiers").alias("_tier")).select(*fact.columns, "_tier.loyalty_tier")
 
 
 def enrich_sales(
@@ -42,20 +51,16 @@ def enrich_sales(
     product: DataFrame,
     customer: DataFrame,
     promotion: DataFrame,
-    hot_share: float = HOT_CUSTOMER_SHARE,
-    salts: int = HOT_CUSTOMER_SALTS,
 ) -> DataFrame:
     """Join each line to its four dimensions and add the rounded line measures.
 
     Row count equals the fact's; null or unmatched keys leave that
     dimension's columns null.
     """
-    lines = lookup(fact, store, "store_id", ["country", "region", "store_type"])
+    lines = with_loyalty_tier(fact, customer)
+    lines = lookup(lines, store, "store_id", ["country", "region", "store_type"])
     lines = lookup(lines, product, "product_id", ["category", "brand", "unit_cost"])
     lines = lookup(lines, promotion, "promotion_id", ["promotion_type", "discount_pct"])
-    tiers = customer.select("customer_id", "loyalty_tier")
-    hot = hot_key_values(fact, "customer_id", hot_share, MAX_HOT_CUSTOMERS)
-    lines = salted_left_join(lines, tiers, "customer_id", hot, salts, "transaction_id")
     lines = measured_lines(lines)
     return lines.select(
         *[c for c in ENRICHED_COLUMNS if c not in MEASURES],
